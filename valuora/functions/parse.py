@@ -64,7 +64,13 @@ def url_path(url: Column) -> Column:
 
 def property_id_from_url(url: Column) -> Column:
     """The digits after the last ``/home/`` of a listing URL, as a long."""
-    digits = F.regexp_extract(url, r"/home/([0-9]+)(?:[/?#][^/]*)?$", 1)
+    digits = F.regexp_extract(url, r".*/home/([0-9]+)", 1)
+    return F.when(digits != "", digits.try_cast("long"))
+
+
+def trailing_property_id(path: Column) -> Column:
+    """The property id of a path ending in ``/home/<digits>``, else NULL."""
+    digits = F.regexp_extract(path, r"/home/([0-9]+)$", 1)
     return F.when(digits != "", digits.try_cast("long"))
 
 

@@ -102,26 +102,39 @@ def price_bounds(df: DataFrame, floor: float = PRICE_FLOOR,
                      & (F.col("price") < ceiling))
 
 
-def price_trim(df: DataFrame, low: float = TRIM_LOW, high: float = TRIM_HIGH) -> DataFrame:
-    """Keep p_low <= price <= p_high, percentiles interpolated over ``df``."""
-    bounds = exact_percentiles(df, "price", [low, high], ["_lo", "_hi"])
-    return (
+def price_trim(df: DataFrame, low: float = TRIM_LOW, high: float = TRIM_HIGH,
+               accuracy: int | None = None, keep_bounds: bool = False) -> DataFrame:
+    """Keep p_low <= price <= p_high, percentiles interpolated over ``df``.
+
+    With ``accuracy`` the bounds come from the ``percentile_approx`` sketch
+    (rank error at most n / accuracy), which keeps memory bounded on very
+    large inputs; the bounds are then prices present in the input.
+    """
+    bounds = exact_percentiles(df, "price", [low, high], ["lo", "hi"], accuracy=accuracy)
+    kept = (
         df.crossJoin(F.broadcast(bounds))
-        .filter(F.col("price").between(F.col("_lo"), F.col("_hi")))
-        .drop("_lo", "_hi")
+        .filter(F.col("price").between(F.col("lo"), F.col("hi")))
     )
+    return kept if keep_bounds else kept.drop("lo", "hi")
 
 
-def prepare_listings(snapshot: DataFrame, index_features: DataFrame, permits: DataFrame,
-                     income: DataFrame, city_counties: DataFrame, as_of: dt.date = AS_OF,
-                     exclude_cities=EXCLUDED_CITIES) -> DataFrame:
-    """Snapshot rows with features and enrichment, after price checks, in order."""
+def prepare_untrimmed(snapshot: DataFrame, index_features: DataFrame, permits: DataFrame,
+                      income: DataFrame, city_counties: DataFrame, as_of: dt.date = AS_OF,
+                      exclude_cities=EXCLUDED_CITIES) -> DataFrame:
+    """Steps before the outlier trim: exclusions, features, enrichment, price bounds."""
     columns = snapshot.columns
     staged = listing_features(drop_excluded_cities(snapshot, exclude_cities), as_of)
     enriched = enrich(staged, index_features,
                       county_permit_dimension(city_counties, permits), income)
-    trimmed = price_trim(price_bounds(enriched))
-    return trimmed.select(*columns, *ALL_FEATURES)
+    return price_bounds(enriched).select(*columns, *ALL_FEATURES)
+
+
+def prepare_listings(snapshot: DataFrame, index_features: DataFrame, permits: DataFrame,
+                     income: DataFrame, city_counties: DataFrame, as_of: dt.date = AS_OF,
+                     exclude_cities=EXCLUDED_CITIES) -> DataFrame:
+    """Snapshot rows with features and enrichment, after price checks, in order."""
+    return price_trim(prepare_untrimmed(snapshot, index_features, permits, income,
+                                        city_counties, as_of, exclude_cities))
 
 
 def enrichment_coverage(prepared: DataFrame, index_features: DataFrame,

@@ -11,17 +11,23 @@ from valuora.session import stage
 from valuora.sources.tables import read_table
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The materialized prepared listing table."""
+def untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows before the price outlier trim (materialized)."""
     def build():
-        return ops.prepare_listings(
+        return ops.prepare_untrimmed(
             listings.snapshot(spark, data_dir),
             regional.price_index_features(spark, data_dir),
             regional.permit_features(spark, data_dir),
             regional.zip_income_table(spark, data_dir),
             read_table(spark, data_dir, "city_counties"),
         )
-    return stage(spark, data_dir, "prepared_listings", build)
+    return stage(spark, data_dir, "prepared_untrimmed", build)
+
+
+def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materialized prepared listing table."""
+    return stage(spark, data_dir, "prepared_listings",
+                 lambda: ops.price_trim(untrimmed(spark, data_dir)))
 
 
 def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:

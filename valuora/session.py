@@ -32,6 +32,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "valuora",
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str = "16g",
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
@@ -50,6 +51,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)

@@ -39,7 +39,12 @@ def _non_empty(text: Column) -> Column:
 
 
 def payload_remarks(payloads: DataFrame) -> DataFrame:
-    """One remarks text per property: that of its latest usable response.
+    """One remarks text per property: that of its latest usable response."""
+    return latest_payload_remarks(payload_candidates(payloads))
+
+
+def payload_candidates(payloads: DataFrame) -> DataFrame:
+    """The remarks each usable stored response yields (one row per response).
 
     Under ``payload``: the first string over ten characters among
     ``listingRemarks`` and ``publicRecordsInfo.remarks``; else a non-empty
@@ -55,10 +60,18 @@ def payload_remarks(payloads: DataFrame) -> DataFrame:
         _non_empty(variant_string(F.col("v"), "$.payload.listingRemarks.remarks")),
         _non_empty(variant_string(F.col("v"), "$.payload.listingRemarks.value")),
     )
-    found = parsed.select(
+    return parsed.select(
         "property_id", "fetched_at", remarks.alias("remarks"),
         F.try_variant_get(F.col("v"), "$.payload.listingId", "bigint").alias("listing_id"),
     ).filter(F.col("remarks").isNotNull())
+
+
+def latest_payload_remarks(found: DataFrame) -> DataFrame:
+    """Per property, the remarks of the latest response (ties: longer text).
+
+    A max over an ordering struct: previous results merged with new
+    responses give the same answer as all responses at once.
+    """
     best = F.max(F.struct("fetched_at", F.length("remarks").alias("_len"), "remarks",
                           "listing_id"))
     return found.groupBy("property_id").agg(best.alias("_b")).select(
@@ -66,7 +79,12 @@ def payload_remarks(payloads: DataFrame) -> DataFrame:
 
 
 def page_descriptions(pages: DataFrame) -> DataFrame:
-    """One description per URL path from stored pages' structured data.
+    """One description per URL path from stored pages' structured data."""
+    return latest_page_descriptions(page_candidates(pages))
+
+
+def page_candidates(pages: DataFrame) -> DataFrame:
+    """The description each stored page yields (one row per usable page).
 
     The first block (in page order) that parses, is typed as a listing or
     product (``@type`` a string or a list) and has a string description over
@@ -91,10 +109,14 @@ def page_descriptions(pages: DataFrame) -> DataFrame:
     candidates = F.transform(blocks, examine)
     first = F.try_element_at(
         F.filter(candidates, lambda c: c["ok"] & c["description"].isNotNull()), F.lit(1))
-    found = pages.filter(F.col("http_status") == 200).select(
+    return pages.filter(F.col("http_status") == 200).select(
         url_path(F.col("url")).alias("url_path"), "fetched_at",
         first["description"].alias("description"),
     ).filter(F.col("description").isNotNull())
+
+
+def latest_page_descriptions(found: DataFrame) -> DataFrame:
+    """Per URL path, the description of the latest fetch (ties: longer text)."""
     best = F.max(F.struct("fetched_at", F.length("description").alias("_len"), "description"))
     return found.groupBy("url_path").agg(best.alias("_b")).select(
         "url_path", "_b.description", "_b.fetched_at")

@@ -100,14 +100,15 @@ def null_count(columns: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
-def listing_snapshot(exports: DataFrame, strip_rule: str = "any",
-                     manual_folder: str = "manual") -> DataFrame:
-    """One typed row per listing id; lines without an id are kept once each.
-
-    The most complete line wins (fewest NULLs among the snapshot columns),
-    then the latest export, then the smallest (source_path, line_no).
+def deduplicate_snapshot_rows(rows: DataFrame) -> DataFrame:
+    """One row per listing id among typed rows; id-less rows once per line.
+
+    The most complete row wins (fewest NULLs among the snapshot columns),
+    then the latest export, then the smallest (source_path, line_no). The
+    winner is the minimum of an ordering struct, a commutative and
+    associative reduction: previous snapshot rows merged with new lines give
+    the same result as all lines at once.
     """
-    lines = typed_lines(exports, strip_rule, manual_folder).filter(F.col("reason").isNull())
     key = F.coalesce(
         F.col("mls_id"),
         F.concat(F.lit("\u0000"), F.col("source_path"), F.lit("\u0000"),
@@ -120,7 +121,14 @@ def listing_snapshot(exports: DataFrame, strip_rule: str = "any",
         F.col("line_no").alias("line_key"),
         F.struct(*SNAPSHOT_COLUMNS).alias("row"),
     ))
-    return lines.groupBy(key.alias("_key")).agg(best.alias("_best")).select("_best.row.*")
+    return rows.groupBy(key.alias("_key")).agg(best.alias("_best")).select("_best.row.*")
+
+
+def listing_snapshot(exports: DataFrame, strip_rule: str = "any",
+                     manual_folder: str = "manual") -> DataFrame:
+    """One typed row per listing id; lines without an id are kept once each."""
+    lines = typed_lines(exports, strip_rule, manual_folder).filter(F.col("reason").isNull())
+    return deduplicate_snapshot_rows(lines.select(*SNAPSHOT_COLUMNS))
 
 
 def quarantined_lines(exports: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ RIDGE_ALPHA = 10.0
 # Rows per partition of a training input: small inputs stay in few tasks
 # (each Spark job then has few tasks), large ones spread over many.
 ROWS_PER_FIT_PARTITION = 200_000
+# Layout version of a saved bundle.
+BUNDLE_FORMAT = "bundle-1"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class ModelSettings:
     ridge_alpha: float = RIDGE_ALPHA
     forest: ForestSettings = field(default_factory=ForestSettings)
     boosted: BoostedSettings = field(default_factory=BoostedSettings)
-    parallelism: int = 4
+    # Fits launched at once from driver threads; each is a distributed job.
+    parallelism: int = 16
 
 
 def key_hash(seed: int, *salt) -> Column:
@@ -301,16 +304,19 @@ def tree_memory_mb(spark: SparkSession) -> int:
     return max(64, min(budget, 2048))
 
 
-def sized_for_fit(data: DataFrame) -> DataFrame:
-    """Repartition a training input so every core has a share of the rows.
+def sized_for_fit(data: DataFrame, spread: bool) -> DataFrame:
+    """Repartition a training input for the learner.
 
-    Tree learners aggregate split statistics per partition, so a small input
-    in one partition trains on one core; large inputs get one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows.
+    Large inputs get one partition per ``ROWS_PER_FIT_PARTITION`` rows. A
+    small input stays in as few partitions as that gives, since each pass of
+    an iterative learner is a Spark job whose cost is then mostly per-task
+    overhead; with ``spread`` (forests, whose split statistics are heavy)
+    every core gets a share of the rows instead.
     """
     n = data.count()
     cores = data.sparkSession.sparkContext.defaultParallelism
-    return data.repartition(max(cores, math.ceil(n / ROWS_PER_FIT_PARTITION)))
+    parts = math.ceil(max(n, 1) / ROWS_PER_FIT_PARTITION)
+    return data.repartition(max(parts, cores) if spread else parts)
 
 
 def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted: bool,
@@ -320,7 +326,7 @@ def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted:
     scaled = candidate == "ridge"
     data = sized_for_fit(spec.with_vector(rows, scaled).select(
         "features", F.col(label_col).alias("label"),
-        *(["weight"] if weighted else [])))
+        *(["weight"] if weighted else [])), spread=candidate == "forest")
     weight_col = "weight" if weighted else None
     if candidate == "ridge":
         sw, sigma = label_sigma(data, weighted)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from valuora.operators import adu as adu_ops
 from valuora.operators import criteria as crit
 from valuora.operators import diagnostics as diag
 from valuora.operators import model as ops
+from valuora.operators import prepare as prep_ops
 from valuora.operators import scoring
 from valuora.plans import regional
 from valuora.plans.prepared import prepared
 from valuora.plans.valuation import population
-from valuora.session import ensure_checkpoint_dir, stage
+from valuora.session import checkpoint_dir, stage
 from valuora.sources.tables import read_table
 
 KEY = ops.KEY
@@ -79,10 +81,20 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    base = ensure_checkpoint_dir(spark)
+    """Where the bundle for ``data_dir`` lives unless a folder is given.
+
+    Under the shared checkpoint folder when the session names one; in local
+    mode without one, under the machine's temporary folder, so later local
+    sessions reuse the bundle. The key covers the data folder, the feature
+    list and the model settings, so a change to either trains a new bundle.
+    """
+    base = checkpoint_dir(spark)
     if base is None:
-        raise ValueError("set spark.checkpoint.dir or pass model_dir")
-    return os.path.join(base, "valuora-models", hashlib.sha1(data_dir.encode()).hexdigest()[:16])
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir or pass model_dir")
+        base = tempfile.gettempdir()
+    key = "|".join([data_dir, ",".join(ops.BASE_FEATURES), repr(SETTINGS), ops.BUNDLE_FORMAT])
+    return os.path.join(base, "valuora-models", hashlib.sha1(key.encode()).hexdigest()[:16])
 
 
 def bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -245,3 +257,28 @@ def find_deals(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame
     return deals.select("rank", *KEY, "mls_id", "city", "price", "predicted_price",
                         "value_score", "composite_score", "adu_likely", "estimated_adu_rent",
                         "estimated_mortgage", "net_monthly_cost")
+
+
+def deals_from_snapshot(spark: SparkSession, data_dir: str, snap: DataFrame,
+                        top_n: int = 15) -> DataFrame:
+    """Top deals for a listing snapshot, scored with the saved model.
+
+    The whole snapshot is prepared and every active target listing scored,
+    because scores depend on the whole population.
+    """
+    prep = prep_ops.prepare_listings(
+        snap, regional.price_index_features(spark, data_dir),
+        regional.permit_features(spark, data_dir), regional.zip_income_table(spark, data_dir),
+        read_table(spark, data_dir, "city_counties"))
+    targets = crit.BuyerCriteria().target_cities
+    pop = prep.filter(~F.col("sold") & F.col("city").isin(list(targets)))
+    pred = predict(spark, data_dir, pop).withColumnRenamed("predicted_price", "model_price").drop(
+        "raw_prediction", "_zip5", "adu_structural_score")
+    scored = scoring.score_population(pred, pred_col="model_price")
+    assessed = adu_ops.assess(crit.apply_criteria(scored),
+                              read_table(spark, data_dir, "adu_base_rents"),
+                              regional.latest_mortgage_rate(spark, data_dir))
+    return scoring.top_deals(assessed, top_n=top_n).select(
+        "rank", *KEY, "mls_id", "city", "price", "predicted_price", "value_score",
+        "composite_score", "adu_likely", "estimated_adu_rent", "estimated_mortgage",
+        "net_monthly_cost")

@@ -234,11 +234,16 @@ def feature_spec(rows: DataFrame) -> FeatureSpec:
                     .select("city").distinct().collect())
     zips = sorted(r[0] for r in rows.filter(F.col("_zip5").isNotNull())
                   .select("_zip5").distinct().collect())
-    med_row = rows.agg(*[quantile(F.col(f).cast("double"), 0.5).alias(f)
-                         for f in BASE_FEATURES]).collect()[0]
+    present = set(rows.columns)
+
+    def value(f: str) -> Column:
+        # A feature absent from the input is the constant 0, as at prediction.
+        return F.col(f).cast("double") if f in present else F.lit(0.0)
+
+    med_row = rows.agg(*[quantile(value(f), 0.5).alias(f) for f in BASE_FEATURES]).collect()[0]
     medians = [med_row[f] for f in BASE_FEATURES]
-    filled = [F.coalesce(F.col(f).cast("double"), F.lit(m)) if m is not None
-              else F.col(f).cast("double") for f, m in zip(BASE_FEATURES, medians)]
+    filled = [F.coalesce(value(f), F.lit(m)) if m is not None else value(f)
+              for f, m in zip(BASE_FEATURES, medians)]
     mom = rows.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
                    *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).collect()[0]
     n = F.count(F.lit(1))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from valuora.operators import scoring
 from valuora.plans import regional
 from valuora.plans.prepared import prepared
 from valuora.plans.valuation import population
-from valuora.session import checkpoint_dir, stage
+from valuora.session import checkpoint_dir, has_scratch_checkpoint, stage
 from valuora.sources.tables import read_table
 
 KEY = ops.KEY
@@ -84,11 +85,11 @@ def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the bundle for ``data_dir`` lives unless a folder is given.
 
     Under the shared checkpoint folder when the session names one; in local
-    mode without one, under the machine's temporary folder, so later local
-    sessions reuse the bundle. The key covers the data folder, the feature
+    mode without one (or with a per-session scratch one), under the
+    machine's temporary folder, so later local sessions reuse the bundle. The key covers the data folder, the feature
     list and the model settings, so a change to either trains a new bundle.
     """
-    base = checkpoint_dir(spark)
+    base = None if has_scratch_checkpoint(spark) else checkpoint_dir(spark)
     if base is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir or pass model_dir")
@@ -167,12 +168,15 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_rows = ranked.filter(F.col("_r") > n_test).withColumn("dollars", F.col("price"))
     test_rows = ranked.filter(F.col("_r") <= n_test)
     spec = ops.feature_spec(fit_rows)
-    results = []
-    for cand in ops.CANDIDATES:
+    def run(cand):
         model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars")
         pred = ops.predict_raw(model, spec, test_rows, cand, "pred")
         m = ops.dollar_metrics(pred, predicted="pred").first()
-        results.append((cand, m["rmse"], m["mae"], m["r2"], m["mape"]))
+        return (cand, m["rmse"], m["mae"], m["r2"], m["mape"])
+
+    # Each fit is a distributed job; they are launched together from threads.
+    with ThreadPoolExecutor(max_workers=len(ops.CANDIDATES)) as pool:
+        results = list(pool.map(run, ops.CANDIDATES))
     board = spark.createDataFrame(results, "candidate string, rmse double, mae double, "
                                            "r2 double, mape double")
     # Three rows: the window ranks the candidates, not listings.

@@ -23,6 +23,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+SCRATCH_CHECKPOINT_KEY = "spark.valuora.scratchCheckpoint"
 _LOCK = threading.Lock()
 _STAGES: dict[tuple[str, str, str], DataFrame] = {}
 
@@ -82,10 +83,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="valuora-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set(SCRATCH_CHECKPOINT_KEY, "true")
         return spark.sparkContext.getCheckpointDir() or path
     return None
 
 
+def has_scratch_checkpoint(spark: SparkSession) -> bool:
+    """Whether the checkpoint folder is a per-session scratch folder made here."""
+    return spark.conf.get(SCRATCH_CHECKPOINT_KEY, "false") == "true"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str | None:
     """A fresh, unique path under the checkpoint folder for a written stage."""
     base = checkpoint_dir(spark)

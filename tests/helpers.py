@@ -47,6 +47,8 @@ def same(a, b, tol=1e-6) -> bool:
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if isinstance(a, dt.datetime) and not isinstance(b, dt.datetime) and isinstance(b, dt.date):
         return a.date() == b
+    if isinstance(b, dt.datetime) and not isinstance(a, dt.datetime) and isinstance(a, dt.date):
+        return b.date() == a
     return a == b
 
 

@@ -24,6 +24,7 @@ WEIGHTS_WITH_ADU = {"value": 0.50, "sqft": 0.20, "rooms": 0.12, "adu": 0.18}
 VALUE_CLIP = 0.5
 MIN_VALUE_SCORE = 0.05
 TOP_N = 15
+AT_MARKET = 1e-12
 
 
 def market_normalize(pop: DataFrame, pred_col: str = "pred",
@@ -69,7 +70,11 @@ def low_confidence(pop: DataFrame, columns=OUTLIER_COLUMNS, accuracy: int | None
 def value_metrics(df: DataFrame, pred_col: str = "predicted_price") -> DataFrame:
     """Discount to prediction and size and rooms per dollar."""
     pp = F.col(pred_col)
-    pct = F.try_divide(F.lit(100.0) * (pp - F.col("price")), pp)
+    # A price equal to the prediction up to rounding (the median-ratio row of
+    # the market normalization) is exactly at market.
+    gap = F.when(F.abs(pp - F.col("price")) <= AT_MARKET * F.abs(F.col("price")), F.lit(0.0)) \
+        .otherwise(pp - F.col("price"))
+    pct = F.try_divide(F.lit(100.0) * gap, pp)
     return df.withColumns({
         "pct_below_market": pct,
         "value_score": pct / 100.0,

@@ -319,14 +319,19 @@ normalized AS (
   SELECT s.*, pred * CASE WHEN nr >= 10 THEN mr ELSE 1 END AS predicted_price
   FROM {source} s, norm_stats
 ),
+gapped AS (
+  SELECT *, CASE WHEN abs(predicted_price - price) <= 1e-12 * abs(price) THEN 0.0
+                 ELSE predicted_price - price END AS gap
+  FROM normalized
+),
 valued AS (
-  SELECT *, 100.0 * (predicted_price - price) / predicted_price AS pct_below_market,
-    (100.0 * (predicted_price - price) / predicted_price) / 100.0 AS value_score,
+  SELECT *, 100.0 * gap / predicted_price AS pct_below_market,
+    (100.0 * gap / predicted_price) / 100.0 AS value_score,
     sqft / price AS sqft_per_dollar, (beds + baths) / price * 100000.0 AS rooms_per_100k,
     CASE WHEN predicted_price IS NOT NULL AND price IS NOT NULL THEN
-      greatest(least((100.0 * (predicted_price - price) / predicted_price) / 100.0, 0.5), -0.5)
+      greatest(least((100.0 * gap / predicted_price) / 100.0, 0.5), -0.5)
     END AS v_clip
-  FROM normalized
+  FROM gapped
 ),
 mm AS (
   SELECT min(v_clip) AS v_lo, max(v_clip) AS v_hi, min(sqft_per_dollar) AS s_lo,

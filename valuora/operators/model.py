@@ -447,11 +447,12 @@ class Bundle:
     def save(self, path: str, holdout: DataFrame, calibration: DataFrame) -> None:
         spark = holdout.sparkSession
         self.model.write().overwrite().save(os.path.join(path, "model"))
-        meta = dict(self.metadata, candidate=self.candidate, spec=self.spec.to_json())
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite").parquet(os.path.join(path, "metadata"))
         holdout.write.mode("overwrite").parquet(os.path.join(path, "holdout"))
         calibration.write.mode("overwrite").parquet(os.path.join(path, "calibration"))
+        # The metadata goes last: its commit marker is what makes a bundle exist.
+        meta = dict(self.metadata, candidate=self.candidate, spec=self.spec.to_json())
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode(
+            "overwrite").parquet(os.path.join(path, "metadata"))
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:

@@ -140,7 +140,9 @@ def top_deals(scored_matches: DataFrame, min_value_score: float = MIN_VALUE_SCOR
 
 def ranked_listings(scored: DataFrame) -> DataFrame:
     """Every scored row with its rank, price per sqft, savings and band."""
-    ranked = rank_rows(scored, best_first(), "rank")
+    needed = scored.select("composite_score", "source_path", "line_no", "sqft", "price",
+                           "predicted_price", "pct_below_market")
+    ranked = rank_rows(needed, best_first(), "rank")
     pct = F.col("pct_below_market")
     band = (F.when(pct >= 10, "high").when(pct >= 5, "medium").when(pct > 0, "low")
             .otherwise("none"))

@@ -86,11 +86,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the bundle for ``data_dir`` lives unless a folder is given.
 
-    ``spark.valuora.modelDir`` names it explicitly.
-    Under the shared checkpoint folder when the session names one; in local
-    mode without one (or with a per-session scratch one), under the
-    machine's temporary folder, so later local sessions reuse the bundle. The key covers the data folder, the feature
-    list and the model settings, so a change to either trains a new bundle.
+    ``spark.valuora.modelDir`` names it explicitly. Otherwise it is under the
+    shared checkpoint folder when the session names one; in local mode
+    without one (or with a per-session scratch one), under the machine's
+    temporary folder, so later local sessions reuse the bundle. The key
+    covers the data folder, the feature list and the model settings, so a
+    change to either trains a new bundle.
     """
     configured = spark.conf.get(MODEL_DIR_KEY, None)
     if configured:

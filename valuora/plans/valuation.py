@@ -145,7 +145,9 @@ def explore_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's filtered listings, scored among themselves, best first."""
     pop = val.with_prediction(crit.explore_filter(prepared(spark, data_dir)),
                               coefficients(spark, data_dir))
-    result = scoring.score_population(pop)
+    result = scoring.score_population(pop).select(
+        "source_path", "line_no", "mls_id", "city", "price", "predicted_price",
+        "pct_below_market", "value_score", "composite_score")
     ranked = rank_rows(result, scoring.best_first(), "rank")
     return ranked.select("source_path", "line_no", "mls_id", "city", "price", "predicted_price",
                          "pct_below_market", "value_score", "composite_score",

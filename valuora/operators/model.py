@@ -309,29 +309,38 @@ def tree_memory_mb(spark: SparkSession) -> int:
     return max(64, min(budget, 2048))
 
 
-def sized_for_fit(data: DataFrame, spread: bool) -> DataFrame:
+def sized_for_fit(data: DataFrame, spread: bool, concurrent: int = 1) -> DataFrame:
     """Repartition a training input for the learner.
 
     Large inputs get one partition per ``ROWS_PER_FIT_PARTITION`` rows. A
     small input stays in as few partitions as that gives, since each pass of
     an iterative learner is a Spark job whose cost is then mostly per-task
-    overhead; with ``spread`` (forests, whose split statistics are heavy)
-    every core gets a share of the rows instead.
+    overhead. With ``spread`` (forests, whose split statistics are heavy) a
+    small input is spread over this fit's share of the cores: all of them
+    for a fit on its own, fewer when ``concurrent`` fits run at once and
+    already keep the cores busy. Every partition ships statistics for every
+    tree node it touches, so more partitions than cores only adds shuffle.
     """
     n = data.count()
     cores = data.sparkSession.sparkContext.defaultParallelism
     parts = math.ceil(max(n, 1) / ROWS_PER_FIT_PARTITION)
-    return data.repartition(max(parts, cores) if spread else parts)
+    if spread:
+        parts = max(parts, math.ceil(cores / max(concurrent, 1)))
+    return data.repartition(parts)
 
 
 def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted: bool,
-                  settings: ModelSettings = ModelSettings(), label_col: str = "label"):
-    """Fit one candidate on ``rows`` (which carry ``label`` and ``weight``)."""
+                  settings: ModelSettings = ModelSettings(), label_col: str = "label",
+                  concurrent: int = 1):
+    """Fit one candidate on ``rows`` (which carry ``label`` and ``weight``).
+
+    ``concurrent`` is the number of fits launched together with this one.
+    """
     spark = rows.sparkSession
     scaled = candidate == "ridge"
     data = sized_for_fit(spec.with_vector(rows, scaled).select(
         "features", F.col(label_col).alias("label"),
-        *(["weight"] if weighted else [])), spread=candidate == "forest")
+        *(["weight"] if weighted else [])), spread=candidate == "forest", concurrent=concurrent)
     weight_col = "weight" if weighted else None
     if candidate == "ridge":
         sw, sigma = label_sigma(data, weighted)
@@ -351,7 +360,7 @@ def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted:
                            subsamplingRate=bs.row_sampling,
                            featureSubsetStrategy=str(bs.feature_sampling), seed=bs.seed,
                            lossType="squared", maxMemoryInMB=tree_memory_mb(spark),
-                           cacheNodeIds=True)
+                           cacheNodeIds=False)
     else:
         raise ValueError(f"unknown candidate {candidate!r}")
     if weight_col:
@@ -405,13 +414,14 @@ def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettin
     spark = part.sparkSession
     folded = assign_folds(part, n_folds, seed)
     jobs = [(c, k) for c in candidates for k in range(n_folds)]
+    concurrent = min(settings.parallelism, len(jobs))
 
     def run(job):
         cand, k = job
         fit_rows = folded.filter(F.col("fold") != k)
         test_rows = folded.filter(F.col("fold") == k)
         spec = feature_spec(fit_rows)
-        model = fit_candidate(cand, fit_rows, spec, False, settings)
+        model = fit_candidate(cand, fit_rows, spec, False, settings, concurrent=concurrent)
         m = rmse_log(predict_raw(model, spec, test_rows, cand)).collect()[0]
         return (cand, k, m["rmse"], m["mae"], m["mape"])
 
@@ -670,13 +680,14 @@ def learning_curve(train: DataFrame, candidate: str, settings: ModelSettings = M
                                         F.col("line_no").asc()], "_r")
     counts = {k: ordered[k].count() for k in range(n_folds)}
     jobs = [(k, f) for k in range(n_folds) for f in fractions]
+    concurrent = min(settings.parallelism, len(jobs))
 
     def run(job):
         k, frac = job
         limit = max(int(math.floor(frac * counts[k] + 1e-9)), 2)
         sub = ordered[k].filter(F.col("_r") <= limit)
         spec = feature_spec(sub)
-        model = fit_candidate(candidate, sub, spec, False, settings)
+        model = fit_candidate(candidate, sub, spec, False, settings, concurrent=concurrent)
         tr = rmse_log(predict_raw(model, spec, sub, candidate)).first()
         va = rmse_log(predict_raw(model, spec, folded.filter(F.col("fold") == k),
                                   candidate)).first()

@@ -176,7 +176,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     test_rows = ranked.filter(F.col("_r") <= n_test)
     spec = ops.feature_spec(fit_rows)
     def run(cand):
-        model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars")
+        model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars",
+                                  concurrent=len(ops.CANDIDATES))
         pred = ops.predict_raw(model, spec, test_rows, cand, "pred")
         m = ops.dollar_metrics(pred, predicted="pred").first()
         return (cand, m["rmse"], m["mae"], m["r2"], m["mape"])

@@ -225,15 +225,18 @@ class FeatureSpec:
 def feature_spec(rows: DataFrame) -> FeatureSpec:
     """Compute feature order and statistics over training rows.
 
-    Three aggregates: medians of the numeric features, then their means and
-    deviations after filling, and indicator counts. Only the distinct city
-    and ZIP values (bounded by geography) and per-feature numbers reach the
-    driver.
+    Medians of the numeric features, then their means and deviations after
+    filling, and one grouped count per indicator column (city, ZIP), which
+    gives both the indicator values and how often each occurs. Only one row
+    per city and ZIP (bounded by geography) and per-feature numbers reach the
+    driver; the width of no aggregate grows with the number of places.
     """
-    cities = sorted(r[0] for r in rows.filter(F.col("city").isNotNull())
-                    .select("city").distinct().collect())
-    zips = sorted(r[0] for r in rows.filter(F.col("_zip5").isNotNull())
-                  .select("_zip5").distinct().collect())
+    def value_counts(col: str) -> list[tuple[str, int]]:
+        return sorted((r[0], r[1]) for r in rows.filter(F.col(col).isNotNull())
+                      .groupBy(col).count().collect())
+
+    city_counts = value_counts("city")
+    zip_counts = value_counts("_zip5")
     present = set(rows.columns)
 
     def value(f: str) -> Column:
@@ -244,13 +247,10 @@ def feature_spec(rows: DataFrame) -> FeatureSpec:
     medians = [med_row[f] for f in BASE_FEATURES]
     filled = [F.coalesce(value(f), F.lit(m)) if m is not None else value(f)
               for f, m in zip(BASE_FEATURES, medians)]
-    mom = rows.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
+    mom = rows.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
                    *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).collect()[0]
-    n = F.count(F.lit(1))
-    cnt_exprs = [F.count_if(F.col("city") == F.lit(c)).alias(f"c{i}") for i, c in enumerate(cities)]
-    cnt_exprs += [F.count_if(F.col("_zip5") == F.lit(z)).alias(f"z{i}") for i, z in enumerate(zips)]
-    counts = rows.agg(n.alias("n"), *cnt_exprs).collect()[0]
-    total = counts["n"]
+    total = mom["n"]
 
     names, kinds, values = list(BASE_FEATURES), ["num"] * len(BASE_FEATURES), [None] * len(BASE_FEATURES)
     means = [mom[f"m{i}"] for i in range(len(BASE_FEATURES))]
@@ -264,9 +264,9 @@ def feature_spec(rows: DataFrame) -> FeatureSpec:
         p = k / total
         return v_lo + (h - lo) * (v_hi - v_lo), p, math.sqrt(p * (1 - p))
 
-    for prefix, kind, vals, tag in (("city_", "city", cities, "c"), ("zip_", "zip", zips, "z")):
-        for i, v in enumerate(vals):
-            med, p, sd = indicator(counts[f"{tag}{i}"])
+    for prefix, kind, vals in (("city_", "city", city_counts), ("zip_", "zip", zip_counts)):
+        for v, k in vals:
+            med, p, sd = indicator(k)
             names.append(prefix + v)
             kinds.append(kind)
             values.append(v)

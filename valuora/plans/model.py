@@ -254,6 +254,36 @@ def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["regression_metrics"].crossJoin(summary).crossJoin(normal)
 
 
+def model_tier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's holdout accuracy per quintile of actual price."""
+    return diagnostic_tables(spark, data_dir)["tier_accuracy"]
+
+
+def model_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median actual and predicted holdout price per city, for the saved model."""
+    return diagnostic_tables(spark, data_dir)["city_bias"]
+
+
+def model_spatial_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's holdout residuals on the map."""
+    return diagnostic_tables(spark, data_dir)["spatial_residuals"]
+
+
+def model_residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's mean holdout residual in bins of predicted price."""
+    return diagnostic_tables(spark, data_dir)["residual_trend"]
+
+
+def model_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the saved model's holdout residuals per city."""
+    return diagnostic_tables(spark, data_dir)["box_stats"]
+
+
+def model_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal QQ points of the saved model's holdout residuals."""
+    return diagnostic_tables(spark, data_dir)["qq_points"]
+
+
 def find_deals(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
     """The daily job: best-value listings that meet the buyer's criteria.
 

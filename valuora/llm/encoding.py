@@ -1,8 +1,10 @@
-"""Token ids of whole texts, with each space-separated chunk encoded once.
+"""Token ids of whole texts, with each word encoded once.
 
-The byte-pair encoders used here never join characters across a plain space or
-line feed, so a text's ids are the ids of its chunks in a row. A bounded cache
-of chunk ids makes repeated words cheap; the ids equal those of
+The byte-pair encoders used here split a text into pieces before they merge
+characters. A piece never spans the end of a word and the white space after it,
+nor a letter or digit and a full stop or comma after it. So a text's ids are
+those of its chunks between such places, and a bounded cache of chunk ids makes
+repeated words cheap. The ids equal those of
 ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
@@ -11,11 +13,39 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
+from itertools import chain
 
-#: White space other than space and line feed: such texts are encoded whole.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+import numpy as np
+
+#: White space other than space and line feed: texts that hold any are encoded whole.
+_OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
+_UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n")
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-CACHE_CHUNKS = 300_000
+#: Marks a chunk that stands for itself; other chunks follow a space or start with a line feed.
+_AS_IS = "\r"
+CACHE_CHUNKS = 1_000_000
+CACHED_CHARS = 64
+
+
+def split_chunks(text: str) -> list[str]:
+    """Cut ``text`` after each word; see :func:`chunk_text` for what a chunk stands for."""
+    if not text:
+        return []
+    if any(map(text.__contains__, _OTHER_SPACE)):
+        return [_AS_IS + text]
+    if any(map(text.__contains__, _UNEVEN_SPACE)) or text[0] in " \n" or text[-1] in " \n":
+        return [_AS_IS + c for c in _CHUNK.findall(text)]
+    chunks = text.replace("\n", " \n").split(" ")
+    chunks[0] = _AS_IS + chunks[0]
+    return chunks
+
+
+def chunk_text(chunk: str) -> str:
+    """The characters that a chunk stands for."""
+    if chunk[0] == _AS_IS:
+        return chunk[1:]
+    return chunk if chunk[0] == "\n" else " " + chunk
 
 
 class ChunkEncoder:
@@ -30,19 +60,38 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._limit = cache_chunks
         self._ids: dict[str, bytes] = {}
+        self._ends = dict(zip(".,", self._encode_each([".", ","]), strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        pieces = [[text] if _OTHER_SPACE.search(text) else _CHUNK.findall(text)
-                  for text in (t or "" for t in texts)]
         if len(self._ids) > self._limit:
             self._ids.clear()
-        missing = list({c for chunks in pieces for c in set(chunks).difference(self._ids)})
-        found = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        fresh = {c: b"".join(i.to_bytes(4, "little") for i in e.ids)
-                 for c, e in zip(missing, found, strict=True)}
-        self._ids.update(fresh)
-        out = [b"".join(map(self._ids.__getitem__, chunks)) for chunks in pieces]
-        for chunk in fresh:
-            if len(chunk) > 64:  # long chunks rarely repeat and would fill the cache
-                del self._ids[chunk]
-        return out
+        pieces = [split_chunks(text or "") for text in texts]
+        found = [list(map(self._ids.get, chunks)) for chunks in pieces]
+        fresh = self._encode_new({c for chunks, ids in zip(pieces, found, strict=True)
+                                  for c, i in zip(chunks, ids, strict=True) if i is None})
+        for chunks, ids in zip(pieces, found, strict=True):
+            ids[:] = [fresh[c] if i is None else i for c, i in zip(chunks, ids, strict=True)]
+        self._ids.update((c, i) for c, i in fresh.items() if len(c) <= CACHED_CHARS)
+        return list(map(b"".join, found))
+
+    def _encode_new(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of unseen chunks; those that end a clause take the ids of their word."""
+        stems = {c: c[:-1] for c in chunks  # U+0130 lower-cases to a letter and a mark
+                 if len(c) > 2 and c[-1] in self._ends and c[-2].isalnum() and c[-2] != "\u0130"}
+        wanted = list({s for s in stems.values() if s not in self._ids} | (chunks - stems.keys()))
+        fresh = dict(zip(wanted, self._encode_each(list(map(chunk_text, wanted))), strict=True))
+        for chunk, stem in stems.items():
+            fresh[chunk] = (fresh.get(stem) or self._ids[stem]) + self._ends[chunk[-1]]
+        return fresh
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [0, *(4 * np.cumsum([len(i) for i in ids])).tolist()]
+        return [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_path: str) -> ChunkEncoder:
+    """The encoder that all tasks of one worker process share."""
+    return ChunkEncoder(tokenizer_path)

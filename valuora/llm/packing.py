@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuora.llm.encoding import ChunkEncoder
+from valuora.llm.encoding import shared_encoder
 from valuora.llm.storage import written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -54,7 +54,7 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, end_id: int,
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -177,9 +177,10 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings | None = None) -> D
                 out.append((row.block, row.island, len(elites[0]), packed))
             yield pd.DataFrame(out, columns=["block", "island", "n_bins", "elites"])
 
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     islands = (dealt.select("block", F.col("items.length").alias("sizes"),
                             F.explode(F.sequence(F.lit(0), F.lit(s.islands - 1))).alias("island"))
-               .repartition("block", "island"))
+               .repartition(tasks, "block", "island"))
     elites = None
     for epoch in range(s.epochs):
         if elites is None:
@@ -187,7 +188,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings | None = None) -> D
         else:
             moved = elites.select("block", ((F.col("island") + 1) % s.islands).alias("island"),
                                   "elites")
-            start = islands.join(moved, ["block", "island"])
+            start = islands.join(moved.repartition(tasks, "block", "island"), ["block", "island"])
         elites = written(start.withColumn("epoch", F.lit(epoch)).mapInPandas(
             island_step, "block int, island int, n_bins int, elites array<binary>"), "elites")
     best = elites.groupBy("block").agg(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from valuora.llm.encoding import ChunkEncoder
+from valuora.llm.encoding import shared_encoder
 from valuora.llm.storage import coalesced_reads, open_folder, shared_folder
 
 MAGIC = b"TOKZ1\n"
@@ -62,7 +62,7 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, end_id: int,
               .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_documents))
     texts = [row.text for row in sample.collect()]
     width = _width(tokenizer_path)
-    arrays = [_serialize(ids, end_id, width) for ids in ChunkEncoder(tokenizer_path).encode(texts)]
+    arrays = [_serialize(ids, end_id, width) for ids in shared_encoder(tokenizer_path).encode(texts)]
     try:
         return zstandard.train_dictionary(dictionary_bytes, arrays).as_bytes()
     except zstandard.ZstdError:
@@ -88,7 +88,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str,
         task = TaskContext.get()
         shard = task.partitionId()
         name = f"{folder}/shards/{shard:06d}-{task.taskAttemptId()}.ids"
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         press = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(data),
                                          write_content_size=True)
         task_files, path = open_folder(name)

@@ -91,17 +91,12 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = 4_000,
                          np.log(prior / prior.sum()))
 
 
-def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score, the posterior probability, to ``documents`` (which has text).
-
-    Columns of these two names are replaced; all others are kept.
-    """
-    spark = documents.sparkSession
-    documents = documents.drop("lang_pred", "score")
+def predicted_language(spark: SparkSession, model: LanguageModel) -> Column:
+    """A struct of lang_pred and score, the posterior probability, for the column ``text``."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
+    def predict(texts: pd.Series) -> pd.DataFrame:
         m, out = shared.value, []
         for text in texts:
             if not text or not m.languages or not any(map(str.isalpha, text)):
@@ -114,9 +109,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             out.append((m.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return (documents.withColumn("_predicted", predict("text"))
-            .withColumns({"lang_pred": F.col("_predicted.lang_pred"),
-                          "score": F.col("_predicted.score")}).drop("_predicted"))
+    return predict("text")
 
 
 def held_out() -> Column:
@@ -124,9 +117,17 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def in_known_language(documents: DataFrame) -> DataFrame:
+    """The documents whose language can be told, unchanged; the model learns from their labels."""
+    model = train_language_model(documents.where(~held_out()))
+    language = predicted_language(documents.sparkSession, model)
+    return documents.where(language["lang_pred"] != UNDETERMINED)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document: doc_id, held_out, lang_pred, score."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = train_language_model(documents.where(~held_out()))
-    return (predict_language(documents.select("doc_id", "text"), model)
-            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+    return (documents.select("doc_id", held_out().alias("held_out"),
+                             predicted_language(spark, model).alias("found"))
+            .select("doc_id", "held_out", "found.*"))

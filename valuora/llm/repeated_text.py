@@ -23,8 +23,7 @@ check number of their text.
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +31,15 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuora.llm.storage import written
+from valuora.llm.texts import ROWS_AT_ONCE, join_rows, packed_texts, text_check, text_rows
 
 LENGTH = 200
 ANCHOR = 64
 #: Anchors with more different blocks than this are compared string by string.
 BLOCKS_TOGETHER = 500
-ROWS_AT_ONCE = 256
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -74,14 +74,6 @@ def text_blocks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, len(least)), (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes]]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            yield [(doc_id, (text or "").encode()) for doc_id, text in
-                   zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)]
-
-
 def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
@@ -90,7 +82,7 @@ def corpus_blocks(documents: DataFrame) -> DataFrame:
     """All blocks: doc_id, text_check, first string, number of strings, anchor and block hashes."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
-        for rows in _texts(batches):
+        for rows in text_rows(batches):
             ids, checks, starts, counts, anchors, blocks = [], [], [], [], [], []
             for doc_id, text in rows:
                 if len(text) < LENGTH:
@@ -98,7 +90,7 @@ def corpus_blocks(documents: DataFrame) -> DataFrame:
                 bounds, places = text_blocks(text)
                 first = bounds.tolist()
                 ids += [doc_id] * len(places)
-                checks += [zlib.crc32(text) & 0xFFFF] * len(places)
+                checks += [text_check(text)] * len(places)
                 starts += first[:-1]
                 counts += np.diff(bounds).tolist()
                 anchors += [digest(text[p:p + ANCHOR]) for p in places.tolist()]
@@ -114,27 +106,6 @@ def corpus_blocks(documents: DataFrame) -> DataFrame:
         cut, "doc_id long, text_check int, start int, strings int, anchor long, block long")
 
 
-def packed_texts(documents: DataFrame) -> DataFrame:
-    """doc_id, text_check and the compressed text, which halves what a join moves."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
-        for rows in _texts(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()),
-                 pa.array([zlib.crc32(r[1]) & 0xFFFF for r in rows], pa.int32()),
-                 pa.array([press.compress(r[1]) for r in rows], pa.binary())],
-                names=["doc_id", "text_check", "packed"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        pack, "doc_id long, text_check int, packed binary")
-
-
-def _with_texts(packed: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join per-document ``rows`` to the texts; missing ids match each other."""
-    key = lambda df: df.withColumn("_id", F.coalesce("doc_id", F.lit(-1).cast("long")))
-    return key(packed).join(key(rows).drop("doc_id"), ["_id", "text_check"], how).drop("_id")
-
-
 _RUN = "doc_id long, text_check int, start int, strings int"
 
 
@@ -156,7 +127,7 @@ def _different_blocks(contested: DataFrame, packed: DataFrame) -> DataFrame:
                 if out:
                     yield pa.RecordBatch.from_pylist(out, schema=_BLOCK_SCHEMA)
 
-    joined = _with_texts(packed, places, "inner").select("doc_id", "text_check", "packed", "places")
+    joined = join_rows(packed, places, "inner").select("doc_id", "text_check", "packed", "places")
     return joined.mapInArrow(fetch, "doc_id long, text_check int, anchor long, start int, "
                                     "strings int, met_once boolean, kinds long, bytes binary")
 
@@ -259,10 +230,11 @@ def removed_spans(runs: list[dict]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in spans]
 
 
-def remove_repeated_text(documents: DataFrame) -> DataFrame:
-    """doc_id, text_check, n_bytes, n_removed, n_spans, kept_sha256 and kept (bytes) per document.
+def remove_repeated_text(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept (bytes) and carried, per document.
 
     Cuts can fall inside a character; ``kept`` holds the bytes as they remain.
+    The struct ``carried`` holds the further columns asked for.
     """
     runs = repeated_runs(documents).groupBy("doc_id", "text_check").agg(
         F.collect_set(F.struct("start", "strings")).alias("runs"))
@@ -271,28 +243,46 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
         unpress = zstandard.ZstdDecompressor()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                out = []
-                for row in batch.slice(at, ROWS_AT_ONCE).to_pylist():
-                    text = unpress.decompress(row["packed"])
-                    spans = removed_spans(row["runs"] or [])
+                part, out = batch.slice(at, ROWS_AT_ONCE), []
+                for packed, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist(),
+                                         strict=True):
+                    text = unpress.decompress(packed)
+                    spans = removed_spans(found or [])
                     ends = [0, *(x for span in spans for x in span), len(text)]
                     kept = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
-                    out.append({"doc_id": row["doc_id"], "text_check": row["text_check"],
-                                "n_bytes": len(text), "n_removed": len(text) - len(kept),
-                                "n_spans": len(spans),
-                                "kept_sha256": hashlib.sha256(kept).hexdigest(), "kept": kept})
-                yield pa.RecordBatch.from_pylist(out, schema=_KEPT_SCHEMA)
-
-    joined = _with_texts(packed_texts(documents), runs, "left").select(
-        "doc_id", "text_check", "packed", "runs")
-    return joined.mapInArrow(cut, "doc_id long, text_check int, n_bytes long, n_removed long, "
-                                  "n_spans long, kept_sha256 string, kept binary")
-
-
-_KEPT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_check", pa.int32()),
-                          ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                          ("n_spans", pa.int64()), ("kept_sha256", pa.string()),
-                          ("kept", pa.binary())])
+                    out.append((len(text), len(text) - len(kept), len(spans),
+                                hashlib.sha256(kept).hexdigest(), kept))
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(c, t) for c, t in
+                                       zip(zip(*out, strict=True), types, strict=True)),
+                     part.column(3)],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept",
+                           "carried"])
+
+    joined = join_rows(packed_texts(documents, carried), runs, "left").select(
+        "doc_id", "packed", "runs", "carried")
+    counts = [T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")]
+    return joined.mapInArrow(cut, T.StructType([
+        *counts, T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.BinaryType()),
+        joined.schema["carried"]]))
+
+
+def cut_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated strings cut from text, and n_chars counted anew.
+
+    Characters that a cut splits go too. Documents that lose all but white
+    space are left out; null and empty texts stay as they are.
+    """
+    cut = remove_repeated_text(documents, documents.columns)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    changed = F.col("n_removed") > 0
+    new = {"text": F.when(changed, text).otherwise(F.col("carried.text"))}
+    if "n_chars" in documents.columns:
+        new["n_chars"] = F.when(changed, F.length(text).cast("long")).otherwise(
+            F.col("carried.n_chars"))
+    return (cut.where(~changed | (F.trim(F.regexp_replace(text, r"\s", "")) != ""))
+            .select(*(new.get(c, F.col("carried").getField(c)).alias(c) for c in documents.columns)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

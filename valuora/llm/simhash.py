@@ -163,6 +163,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3) -> DataF
     return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_per_group(documents: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group, unchanged.
+
+    Of rows that share an id one stays. Rows without an id can't be told apart
+    from others and all stay.
+    """
+    kept = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
+    return (documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionAll(documents.where("doc_id is null")))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, fingerprints as 16 hex digits."""
     groups = near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

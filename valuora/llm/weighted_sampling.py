@@ -28,54 +28,63 @@ from pyspark.sql.window import Window
 from valuora.llm.storage import written
 
 SAMPLES = 128
-TABLE_BITS = 13
+TABLE_BITS = 11
 CACHED_WORDS = 500_000
-TERMS_AT_ONCE = 1024
+TERMS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of r and ln c (both from gamma(2, 1)) and of uniform b, one column per sample.
+def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of r and ln c (both from gamma(2, 1)), of uniform b, and of r (1 - b).
 
-    A term takes its row of each table by different bits of its hash, so few
-    terms share more than one of them.
+    Each has one column per sample. A term takes its row of the c table by other
+    bits of its hash than its row of the rest, so few terms share both.
     """
     rng, shape = np.random.default_rng(20), (1 << TABLE_BITS, SAMPLES)
-    return (rng.gamma(2, 1, shape).astype(np.float32),
-            np.log(rng.gamma(2, 1, shape)).astype(np.float32), rng.random(shape, np.float32))
+    r = rng.gamma(2, 1, shape).astype(np.float32)
+    log_c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)
+    b = rng.random(shape, np.float32)
+    return r, log_c, b, r * (1 - b)
 
 
 def sample_terms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 16-bit sample per position for hashed ``terms`` with positive ``weights``."""
-    r_table, c_table, b_table = _variates()
+    r_table, c_table, b_table, single_table = _variates()
     mask = np.uint64((1 << TABLE_BITS) - 1)
     best = np.full(SAMPLES, np.inf, np.float32)
     out = np.zeros(SAMPLES, np.uint64)
     columns = np.arange(SAMPLES)
-    for at in range(0, len(terms), TERMS_AT_ONCE):
-        part = terms[at:at + TERMS_AT_ONCE]
-        log_w = np.log(weights[at:at + TERMS_AT_ONCE]).astype(np.float32)[:, None]
-        r = r_table[(part >> np.uint64(8)) & mask]
-        b = b_table[(part >> np.uint64(24)) & mask]
-        level = log_w / r
-        level += b
-        np.floor(level, out=level)
-        cost = level - b
-        cost += 1
-        cost *= r
-        np.subtract(c_table[(part >> np.uint64(40)) & mask], cost, out=cost)
+
+    def take(part: np.ndarray, cost: np.ndarray, level: np.ndarray | None) -> None:
         row = cost.argmin(axis=0)
         least = cost[row, columns]
         better = least < best
         best[better] = least[better]
-        sample = part[row] + level[row, columns].astype(np.int64).astype(np.uint64) * np.uint64(
-            0x9E3779B97F4A7C15)
+        sample = part[row]
+        if level is not None:
+            sample = sample + level[row, columns].astype(np.int64).astype(np.uint64) * np.uint64(
+                0x9E3779B97F4A7C15)
         out[better] = sample[better]
+
+    single = weights == 1  # their level is always 0
+    for part in _slices(terms[single]):
+        take(part, c_table[part >> np.uint64(40) & mask] - single_table[part >> np.uint64(8) & mask],
+             None)
+    log_w = np.log(weights[~single]).astype(np.float32)[:, None]
+    for part, w in zip(_slices(terms[~single]), _slices(log_w), strict=True):
+        near = part >> np.uint64(8) & mask
+        r, b = r_table[near], b_table[near]
+        level = np.floor(w / r + b)
+        take(part, c_table[part >> np.uint64(40) & mask] - r * (level - b + 1), level)
     out ^= out >> np.uint64(29)
     out *= np.uint64(0xBF58476D1CE4E5B9)
     return (out >> np.uint64(48)).astype("<u2")
 
 
+def _slices(values: np.ndarray) -> list[np.ndarray]:
+    return [values[at:at + TERMS_AT_ONCE] for at in range(0, len(values), TERMS_AT_ONCE)]
+
+
 class Fingerprinter:
     """Fingerprints texts; word hashes are kept in a bounded cache."""
 

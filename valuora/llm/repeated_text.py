@@ -38,8 +38,8 @@ from valuora.llm.texts import ROWS_AT_ONCE, join_rows, packed_texts, text_check,
 
 LENGTH = 200
 ANCHOR = 64
-#: Anchors with more different blocks than this are compared string by string.
-BLOCKS_TOGETHER = 500
+#: Anchors with more different blocks than this (about 7 MB) are compared string by string.
+BLOCKS_TOGETHER = 20_000
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 

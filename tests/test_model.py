@@ -118,3 +118,41 @@ def test_permutation_ignores_unused_feature(spark):
     assert again == pytest.approx(imp, abs=1e-12)
 
 
+
+
+def test_interrupted_cross_validation_goes_on(spark, monkeypatch, tmp_path):
+    rows, fits, fit = training_rows(spark, 60), [], ops.fit_candidate
+    settings = ops.ModelSettings(
+        forest=ops.ForestSettings(num_trees=3, max_depth=3),
+        boosted=ops.BoostedSettings(rounds=2, max_depth=2), parallelism=1)
+
+    def failing(candidate, *args, **kwargs):
+        if len(fits) == 3:
+            raise RuntimeError("stopped")
+        fits.append(candidate)
+        return fit(candidate, *args, **kwargs)
+
+    monkeypatch.setattr(ops, "fit_candidate", failing)
+    run = lambda: ops.cross_validate(rows, settings=settings, n_folds=2, scores_dir=str(tmp_path))
+    with pytest.raises(RuntimeError):
+        run()
+    monkeypatch.setattr(ops, "fit_candidate", lambda c, *a, **k: fits.append(c) or fit(c, *a, **k))
+    resumed = {r.candidate: r.rmse_mean for r in run().collect()}
+    assert sorted(fits) == sorted(["ridge", "forest", "boosted"] * 2)
+    fresh = ops.cross_validate(rows, settings=settings, n_folds=2)
+    assert resumed == pytest.approx({r.candidate: r.rmse_mean for r in fresh.collect()})
+
+
+def test_stages_follow_new_files(spark, tmp_path):
+    from valuora.session import stage
+    table = str(tmp_path / "listing_exports.parquet")
+    count = lambda: stage(spark, str(tmp_path), "count", lambda: spark.read.parquet(table)).count()
+    spark.range(3).write.parquet(table)
+    assert count() == 3
+    spark.range(4).write.mode("append").parquet(table)
+    assert count() == 7
+
+
+def test_equal_predictions_have_no_trend(spark):
+    from valuora.operators.diagnostics import residual_trend
+    assert residual_trend(spark.createDataFrame([(5.0, 1.0)] * 40, "pred double, residual double")).count() == 0

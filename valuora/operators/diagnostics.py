@@ -57,14 +57,15 @@ def residual_trend(res: DataFrame) -> DataFrame:
 
     Bin edges are the distinct values of 17 evenly spaced percentiles from
     p5 to p95; both ends of a bin are inclusive, so an edge value counts in
-    two bins. The bins (at most 16) travel as one small array per row.
+    two bins. The bins (at most 16) travel as one small array per row. Equal
+    predictions have no bins, so there are no rows.
     """
     probs = [(TREND_LOW + i * (TREND_HIGH - TREND_LOW) / TREND_BINS) / 100.0
              for i in range(TREND_BINS + 1)]
     edges = res.agg(F.array_sort(F.array_distinct(
         F.percentile(F.col("pred"), F.array(*[F.lit(p) for p in probs])))).alias("_e"))
     bins = edges.select(F.filter(
-        F.transform(F.sequence(F.lit(1), F.size("_e") - 1),
+        F.transform(F.when(F.size("_e") > 1, F.sequence(F.lit(1), F.size("_e") - 1)),
                     lambda k: F.struct(k.alias("bin"), F.element_at("_e", k).alias("lo"),
                                        F.element_at("_e", k + 1).alias("hi"))),
         lambda b: b["lo"].isNotNull()).alias("_bins"))

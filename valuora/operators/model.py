@@ -32,6 +32,7 @@ from valuora.functions.stats import quantile
 from valuora.operators.adu import structural_score
 from valuora.operators.prepare import ALL_FEATURES
 from valuora.operators.ranking import rank_rows
+from valuora.session import materialize, path_exists
 
 KEY = ["source_path", "line_no"]
 BASE_FEATURES = ["beds", "baths", "sqft", "lot_sqft", "hoa_monthly", "days_on_market",
@@ -45,9 +46,6 @@ HOLDOUT_SHARE = 0.15
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 N_FOLDS = 5
 RIDGE_ALPHA = 10.0
-# Rows per partition of a training input: small inputs stay in few tasks
-# (each Spark job then has few tasks), large ones spread over many.
-ROWS_PER_FIT_PARTITION = 200_000
 # Layout version of a saved bundle.
 BUNDLE_FORMAT = "bundle-1"
 
@@ -77,6 +75,10 @@ class ModelSettings:
     boosted: BoostedSettings = field(default_factory=BoostedSettings)
     # Fits launched at once from driver threads; each is a distributed job.
     parallelism: int = 16
+    # Partitions of every fit's input; raise it for millions of training rows.
+    fit_partitions: int = 4
+    # "normal" holds up to 4,096 features; set "l-bfgs" for more.
+    ridge_solver: str = "normal"
 
 
 def key_hash(seed: int, *salt) -> Column:
@@ -309,44 +311,24 @@ def tree_memory_mb(spark: SparkSession) -> int:
     return max(64, min(budget, 2048))
 
 
-def sized_for_fit(data: DataFrame, spread: bool, concurrent: int = 1) -> DataFrame:
-    """Repartition a training input for the learner.
-
-    Large inputs get one partition per ``ROWS_PER_FIT_PARTITION`` rows. A
-    small input stays in as few partitions as that gives, since each pass of
-    an iterative learner is a Spark job whose cost is then mostly per-task
-    overhead. With ``spread`` (forests, whose split statistics are heavy) a
-    small input is spread over this fit's share of the cores: all of them
-    for a fit on its own, fewer when ``concurrent`` fits run at once and
-    already keep the cores busy. Every partition ships statistics for every
-    tree node it touches, so more partitions than cores only adds shuffle.
-    """
-    n = data.count()
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    parts = math.ceil(max(n, 1) / ROWS_PER_FIT_PARTITION)
-    if spread:
-        parts = max(parts, math.ceil(cores / max(concurrent, 1)))
-    return data.repartition(parts)
-
-
 def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted: bool,
-                  settings: ModelSettings = ModelSettings(), label_col: str = "label",
-                  concurrent: int = 1):
+                  settings: ModelSettings = ModelSettings(), label_col: str = "label"):
     """Fit one candidate on ``rows`` (which carry ``label`` and ``weight``).
 
-    ``concurrent`` is the number of fits launched together with this one.
+    Rows are laid out by a hash of their key over ``settings.fit_partitions``
+    partitions. Tree learners seed their row sampling per partition, so the
+    same rows and settings give the same trees on any cluster.
     """
     spark = rows.sparkSession
-    scaled = candidate == "ridge"
-    data = sized_for_fit(spec.with_vector(rows, scaled).select(
-        "features", F.col(label_col).alias("label"),
-        *(["weight"] if weighted else [])), spread=candidate == "forest", concurrent=concurrent)
+    laid_out = (rows.repartition(settings.fit_partitions, *KEY).sortWithinPartitions(*KEY))
+    data = spec.with_vector(laid_out, candidate == "ridge").select(
+        "features", F.col(label_col).alias("label"), *(["weight"] if weighted else [])).persist()
     weight_col = "weight" if weighted else None
     if candidate == "ridge":
         sw, sigma = label_sigma(data, weighted)
         reg = settings.ridge_alpha * sigma / sw if sw > 0 else 0.0
         est = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
-                               solver="normal" if len(spec.names) <= 4096 else "l-bfgs",
+                               solver=settings.ridge_solver,
                                fitIntercept=True, maxIter=100, tol=1e-12)
     elif candidate == "forest":
         fs = settings.forest
@@ -365,7 +347,10 @@ def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted:
         raise ValueError(f"unknown candidate {candidate!r}")
     if weight_col:
         est = est.setWeightCol(weight_col)
-    return est.fit(data)
+    try:
+        return est.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_raw(model, spec: FeatureSpec, rows: DataFrame, candidate: str,
@@ -404,31 +389,45 @@ def holdout_fit_report(candidate: str, train: DataFrame, settings: ModelSettings
                                          "baseline_rmse_log")
 
 
+SCORES = "candidate string, fold int, rmse double, mae double, mape double"
+
+
 def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettings = ModelSettings(),
-                   n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+                   n_folds: int = N_FOLDS, seed: int = SEED,
+                   scores_dir: str | None = None) -> DataFrame:
     """Unweighted k-fold comparison of the candidates in log space.
 
     Statistics and model are refitted on the other folds of each fold. Fits
     run a few at a time from driver threads, each a distributed Spark job.
+    With ``scores_dir``, each finished fit's score is kept there, and a run
+    that was interrupted goes on with the fits that are missing. The folder
+    must belong to one set of rows and settings.
     """
     spark = part.sparkSession
-    folded = assign_folds(part, n_folds, seed)
+    folded = materialize(assign_folds(part, n_folds, seed), "folds")
     jobs = [(c, k) for c in candidates for k in range(n_folds)]
-    concurrent = min(settings.parallelism, len(jobs))
 
     def run(job):
+        if scores_dir is None:
+            return score(job)
+        path = f"{scores_dir}/{job[0]}-{job[1]}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            spark.createDataFrame([score(job)], SCORES).coalesce(1).write.mode(
+                "overwrite").parquet(path)
+        return tuple(spark.read.schema(SCORES).parquet(path).first())
+
+    def score(job):
         cand, k = job
         fit_rows = folded.filter(F.col("fold") != k)
         test_rows = folded.filter(F.col("fold") == k)
         spec = feature_spec(fit_rows)
-        model = fit_candidate(cand, fit_rows, spec, False, settings, concurrent=concurrent)
+        model = fit_candidate(cand, fit_rows, spec, False, settings)
         m = rmse_log(predict_raw(model, spec, test_rows, cand)).collect()[0]
         return (cand, k, m["rmse"], m["mae"], m["mape"])
 
     with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
         results = list(pool.map(run, jobs))
-    per_fold = spark.createDataFrame(results, "candidate string, fold int, rmse double, "
-                                              "mae double, mape double")
+    per_fold = spark.createDataFrame(results, SCORES)
     med_price = part.agg(quantile("price", 0.5).alias("_med"))
     return (per_fold.groupBy("candidate")
             .agg(F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"),
@@ -680,14 +679,13 @@ def learning_curve(train: DataFrame, candidate: str, settings: ModelSettings = M
                                         F.col("line_no").asc()], "_r")
     counts = {k: ordered[k].count() for k in range(n_folds)}
     jobs = [(k, f) for k in range(n_folds) for f in fractions]
-    concurrent = min(settings.parallelism, len(jobs))
 
     def run(job):
         k, frac = job
         limit = max(int(math.floor(frac * counts[k] + 1e-9)), 2)
         sub = ordered[k].filter(F.col("_r") <= limit)
         spec = feature_spec(sub)
-        model = fit_candidate(candidate, sub, spec, False, settings, concurrent=concurrent)
+        model = fit_candidate(candidate, sub, spec, False, settings)
         tr = rmse_log(predict_raw(model, spec, sub, candidate)).first()
         va = rmse_log(predict_raw(model, spec, folded.filter(F.col("fold") == k),
                                   candidate)).first()

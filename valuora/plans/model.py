@@ -25,7 +25,7 @@ from valuora.operators import scoring
 from valuora.plans import regional
 from valuora.plans.prepared import prepared
 from valuora.plans.valuation import population
-from valuora.session import checkpoint_dir, has_scratch_checkpoint, stage
+from valuora.session import checkpoint_dir, has_scratch_checkpoint, input_signature, stage
 from valuora.sources.tables import read_table
 
 KEY = ops.KEY
@@ -79,8 +79,9 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold comparison of ridge, forest and boosted candidates."""
     part = training_frame(spark, data_dir).filter(~F.col("is_holdout"))
+    scores = f"{default_model_dir(spark, data_dir)}-scores-{input_signature(spark, data_dir)[:16]}"
     return stage(spark, data_dir, "cross_validation",
-                 lambda: ops.cross_validate(part, settings=SETTINGS))
+                 lambda: ops.cross_validate(part, settings=SETTINGS, scores_dir=scores))
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -155,7 +156,8 @@ def scored_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
             "predicted_price", "model_price").drop("raw_prediction", "_zip5",
                                                     "adu_structural_score")
         return scoring.score_population(pred, pred_col="model_price")
-    return stage(spark, data_dir, "model_scored", build)
+    trained = hashlib.sha1(repr(bundle(spark, data_dir).metadata).encode()).hexdigest()
+    return stage(spark, data_dir, f"model_scored-{trained[:16]}", build)
 
 
 def score_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +178,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     test_rows = ranked.filter(F.col("_r") <= n_test)
     spec = ops.feature_spec(fit_rows)
     def run(cand):
-        model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars",
-                                  concurrent=len(ops.CANDIDATES))
+        model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars")
         pred = ops.predict_raw(model, spec, test_rows, cand, "pred")
         m = ops.dollar_metrics(pred, predicted="pred").first()
         return (cand, m["rmse"], m["mae"], m["r2"], m["mape"])

@@ -118,16 +118,31 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def input_signature(spark: SparkSession, data_dir: str) -> str:
+    """A hash that changes when a table's files in ``data_dir`` are added, replaced or removed."""
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    store = paths(data_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f"{s.getPath()}|{s.getLen()}|{s.getModificationTime()}"
+             for depth in ("*", "*/*") for s in store.globStatus(paths(f"{data_dir}/{depth}")) or []]
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def _session_key(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId + ":" + str(id(spark))
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Materialize the stage ``name`` for ``data_dir`` once per session.
+    """Materialize the stage ``name`` for ``data_dir`` once per session and state of its files.
 
     ``build`` is a zero-argument callable returning the lazy stage plan.
     """
-    key = (_session_key(spark), hashlib.sha1(data_dir.encode()).hexdigest(), name)
+    key = (_session_key(spark), data_dir + input_signature(spark, data_dir), name)
     with _LOCK:
         cached = _STAGES.get(key)
     if cached is not None:

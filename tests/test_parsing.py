@@ -36,17 +36,18 @@ def test_url_path_and_property_id(spark):
 
 
 def test_canonical_city(spark):
-    c = lambda v, rule="any": one(spark, lambda col: canonical_city(col, strip_rule=rule), v)
+    c = lambda v: one(spark, canonical_city, v)
     assert c("k3x9qa Juniper Flats") == "Juniper Flats"
     assert c("Juniper Fl") == "Juniper Flats"
     assert c("Cedar Hollow  ") == "Cedar Hollow"
     assert c("JUNIPER FLATS") == "JUNIPER FLATS"
     assert c("Tamsin") == "Tamsin"
-    # The established rule drops any six-character first word; the digit
-    # rule keeps real names such as this one.
-    assert c("Walden Grove") == "Grove"
-    assert c("Walden Grove", "with_digit") == "Walden Grove"
-    assert c("k3x9qa Walden Grove", "with_digit") == "Walden Grove"
+    assert c("Walden Grove") == "Walden Grove"
+    assert c("WALDEN GROVE") == "WALDEN GROVE"
+    assert c("k3x9qa Walden Grove") == "Walden Grove"
+    assert c("kkpxwk Tamsin") == "Tamsin"
+    assert c("K3XQQA Tamsin") == "Tamsin"
+    assert c("Copper Msa") == "Copper Mesa"
 
 
 def test_city_from_path(spark):

@@ -19,25 +19,15 @@ CITY_ALIASES = {
     "Copper Msa": "Copper Mesa",
 }
 
-# A leading word of exactly six letters or digits followed by more words.
-JUNK_PREFIX_ANY = r"^[A-Za-z0-9]{6}\s+(.+)$"
-# The same, but only when the word holds a digit; real six-letter first
-# words such as "Walden" or "Copper" survive.
-JUNK_PREFIX_WITH_DIGIT = r"^(?=[A-Za-z]*[0-9])[A-Za-z0-9]{6}\s+(.+)$"
+# A leading word of exactly six letters or digits, followed by more words, that
+# holds a digit or no capital letter. Names such as "Copper Mesa" survive.
+JUNK_PREFIX = r"^(?=[a-z]{6}\s|[A-Za-z]*[0-9])[A-Za-z0-9]{6}\s+(.+)$"
 
 
-def canonical_city(raw: Column, aliases: dict[str, str] | None = None,
-                   strip_rule: str = "any") -> Column:
-    """Trim, drop a junk leading word, then expand known abbreviations.
-
-    ``strip_rule="any"`` removes any leading six-character alphanumeric word
-    (the established behaviour, which also shortens real names such as
-    ``Walden Grove``); ``"with_digit"`` removes it only when it holds a digit.
-    Case is kept.
-    """
-    pattern = JUNK_PREFIX_ANY if strip_rule == "any" else JUNK_PREFIX_WITH_DIGIT
+def canonical_city(raw: Column, aliases: dict[str, str] | None = None) -> Column:
+    """Trim, drop a junk leading word, then expand known abbreviations. Case is kept."""
     trimmed = F.trim(raw)
-    rest = F.regexp_extract(trimmed, pattern, 1)
+    rest = F.regexp_extract(trimmed, JUNK_PREFIX, 1)
     repaired = F.when(rest != "", F.trim(rest)).otherwise(trimmed)
     mapping = CITY_ALIASES if aliases is None else aliases
     expr = None

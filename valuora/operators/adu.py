@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuora.functions.parse import to_double
+from valuora.functions.stats import quantile
+
 # Phrases that name or let an accessory unit outright.
 STRONG_PHRASES = (
     "adu", "accessory dwelling", "mother-in-law", "rental income", "income property",
@@ -177,3 +180,28 @@ def offset_share(rent: Column, payment: Column) -> Column:
     """Share of the payment the unit's rent covers, 0..1; undefined is 0."""
     share = F.coalesce(F.try_divide(rent, payment), F.lit(0.0))
     return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
+def affordability_trend(sales: DataFrame, rates: DataFrame, default_pct: float = 6.5) -> DataFrame:
+    """Mortgage burden of the median sold home per city and month of sale.
+
+    Each month takes the latest rate known by its end. Rates travel as one row
+    with an entry per calendar month.
+    """
+    months = sales.where(F.col("city").isNotNull() & F.col("sold_date").isNotNull()).groupBy(
+        "city", F.trunc("sold_date", "month").alias("month")).agg(
+        F.count("*").alias("n_sales"), quantile("price", 0.5).alias("median_price"),
+        quantile(F.when(F.col("feat_median_income") != 0, F.col("feat_median_income")), 0.5)
+        .alias("median_income"))
+    known = (rates.select(F.col("observation_date").cast("date").alias("day"),
+                          to_double(F.col("mortgage30us").cast("string")).alias("rate"))
+             .where("day is not null and rate is not null").groupBy("day").agg(F.avg("rate").alias("rate"))
+             .groupBy(F.trunc("day", "month").alias("month")).agg(F.max_by("rate", "day").alias("rate"))
+             .agg(F.collect_list(F.struct("month", "rate")).alias("rates")))
+    latest = F.array_max(F.filter("rates", lambda r: r["month"] <= F.col("month")))["rate"]
+    paid = months.crossJoin(F.broadcast(known)).withColumn(
+        "rate_pct", F.coalesce(latest, F.lit(default_pct))).withColumn(
+        "monthly_payment", monthly_payment(F.col("median_price"), F.col("rate_pct")))
+    return paid.select(
+        "city", "month", "n_sales", "median_price", "rate_pct", "monthly_payment", "median_income",
+        F.try_divide(1200 * F.col("monthly_payment"), F.col("median_income")).alias("payment_share"))

@@ -60,16 +60,13 @@ def sold_flag() -> Column:
 
 def typed_lines(
     exports: DataFrame,
-    strip_rule: str = "any",
     manual_folder: str = "manual",
     home_state: str = HOME_STATE,
 ) -> DataFrame:
     """One typed row per export line (repeats kept), with its rejection reason."""
     city_cell = F.col("city")
     city = canonical_city(
-        F.coalesce(city_cell, city_from_path(F.col("source_path"), manual_folder)),
-        strip_rule=strip_rule,
-    )
+        F.coalesce(city_cell, city_from_path(F.col("source_path"), manual_folder)))
     return exports.select(
         parse.upper_trim(F.col("mls_id")).alias("mls_id"),
         city.alias("city"),
@@ -124,10 +121,9 @@ def deduplicate_snapshot_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(key.alias("_key")).agg(best.alias("_best")).select("_best.row.*")
 
 
-def listing_snapshot(exports: DataFrame, strip_rule: str = "any",
-                     manual_folder: str = "manual") -> DataFrame:
+def listing_snapshot(exports: DataFrame, manual_folder: str = "manual") -> DataFrame:
     """One typed row per listing id; lines without an id are kept once each."""
-    lines = typed_lines(exports, strip_rule, manual_folder).filter(F.col("reason").isNull())
+    lines = typed_lines(exports, manual_folder).filter(F.col("reason").isNull())
     return deduplicate_snapshot_rows(lines.select(*SNAPSHOT_COLUMNS))
 
 
@@ -142,13 +138,13 @@ def quarantined_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def city_name_audit(exports: DataFrame, strip_rule: str = "any") -> DataFrame:
+def city_name_audit(exports: DataFrame) -> DataFrame:
     """How each raw city spelling maps to its canonical name, with line counts."""
     per_raw = (
         exports.filter(F.col("city").isNotNull())
         .groupBy(F.col("city").alias("raw_city"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
-        .withColumn("canonical_city", canonical_city(F.col("raw_city"), strip_rule=strip_rule))
+        .withColumn("canonical_city", canonical_city(F.col("raw_city")))
     )
     per_canonical = per_raw.groupBy("canonical_city").agg(
         F.count(F.lit(1)).alias("n_raw_for_canonical"))
@@ -205,8 +201,7 @@ def current_inventory(exports: DataFrame, manual_folder: str = "manual") -> Data
     )
 
 
-def inventory_by_month(exports: DataFrame, lg_config_k: int = 14,
-                       strip_rule: str = "any") -> DataFrame:
+def inventory_by_month(exports: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct listings and exact lines per (city, export month).
 
     Distinct ids are counted with mergeable HLL sketches (relative standard
@@ -215,8 +210,7 @@ def inventory_by_month(exports: DataFrame, lg_config_k: int = 14,
     """
     typed = exports.select(
         parse.upper_trim(F.col("mls_id")).alias("id"),
-        canonical_city(F.coalesce(F.col("city"), city_from_path(F.col("source_path"))),
-                       strip_rule=strip_rule).alias("city"),
+        canonical_city(F.coalesce(F.col("city"), city_from_path(F.col("source_path")))).alias("city"),
         F.trunc(F.col("exported_at"), "month").cast("date").alias("month"),
         is_disclaimer(F.col("sale_type")).alias("_disc"),
     ).filter(F.col("id").isNotNull() & ~F.col("_disc"))

@@ -189,3 +189,36 @@ def city_market_report(prepared: DataFrame) -> DataFrame:
             .select("city", "n", F.col("n_active").cast("long"), "median_price",
                     "median_price_per_sqft", "zhvi_yoy_pct",
                     F.col("permits_last12m").cast("long")))
+
+
+def histograms(values: DataFrame, bins: dict[str, int]) -> DataFrame:
+    """Equal-width histograms of several measures, overall and per city.
+
+    ``values`` has measure, city and value; ``bins`` the number of bins of each
+    measure. Bins span a measure's whole range and are the same for all cities.
+    Nulls are skipped. If all values are equal, the first bin alone exists.
+    """
+    values = values.where(F.col("value").isNotNull())
+    number = F.create_map(*(F.lit(x) for pair in bins.items() for x in pair))[F.col("measure")]
+    ranges = values.groupBy("measure").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    ranges = ranges.select("*", F.when(F.col("least") == F.col("most"), 1).otherwise(number).alias("bins"),
+                           ((F.col("most") - F.col("least")) / number).alias("width"))
+    place = F.when(F.col("width") == 0, 1).otherwise(F.least(
+        F.floor(F.try_divide(F.col("value") - F.col("least"), F.col("width"))) + 1, "bins")).cast("int")
+    cities = (values.join(F.broadcast(ranges), "measure")
+              .groupBy("measure", "least", "most", "bins", "width", "city", place.alias("bin"))
+              .agg(F.count("*").alias("n")))
+    levels = cities.where("city is not null").withColumn("level", F.lit("city")).unionByName(
+        cities.groupBy("measure", "least", "most", "bins", "width", "bin").agg(F.sum("n").alias("n"))
+        .select("*", F.lit("overall").alias("level"), F.lit(None).cast("string").alias("city")))
+    filled = levels.groupBy("measure", "level", "city", "least", "most", "bins", "width").agg(
+        F.sum("n").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
+    count = F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0))
+    return filled.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("bins")))).select(
+        "measure", "level", "city", "bin",
+        (F.col("least") + (F.col("bin") - 1) * F.col("width")).alias("lo"),
+        F.when(F.col("bin") == F.col("bins"), F.col("most"))
+        .otherwise(F.col("least") + F.col("bin") * F.col("width")).alias("hi"),
+        count.alias("count"),
+        F.try_divide(count, F.col("total") * F.col("width")).alias("density"))

@@ -578,6 +578,24 @@ def feature_label(name: Column) -> Column:
             .otherwise(name))
 
 
+def model_importance(bundle: Bundle, spark: SparkSession) -> DataFrame:
+    """Every feature of a saved model with its importance.
+
+    For trees that is the share in the reduction of error, for ridge the size of
+    the standardized coefficient.
+    """
+    ridge = bundle.candidate == "ridge"
+    weights = (bundle.model.coefficients if ridge else bundle.model.featureImportances).toArray()
+    rows = sorted(((name, abs(float(w)), float(w) if ridge else None)
+                   for name, w in zip(bundle.spec.names, weights, strict=True)),
+                  key=lambda row: (-row[1], row[0]))
+    ranked = spark.createDataFrame(
+        [(name, bundle.candidate, rank, size, signed) for rank, (name, size, signed) in enumerate(rows, 1)],
+        "feature string, model string, rank int, importance double, coefficient double")
+    return ranked.select("*", feature_category(F.col("feature")).alias("category"),
+                         feature_label(F.col("feature")).alias("label"))
+
+
 def _partner_pairs(base: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each holdout row paired with a seeded random partner, per repeat.
 

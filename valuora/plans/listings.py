@@ -7,10 +7,14 @@ and folder; everything downstream reads the written snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from valuora.operators import history
 from valuora.operators import listings as ops
-from valuora.session import stage
+from valuora.session import ensure_checkpoint_dir, stage
+from valuora.sources.city_files import city_file_summary, publish_city_files
 from valuora.sources.tables import read_table
 
 
@@ -52,3 +56,17 @@ def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_inventory_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listings and exact line counts per city and month."""
     return ops.inventory_by_month(exports(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price cuts and status changes of every listing, as periods."""
+    return history.listing_history(exports(spark, data_dir))
+
+
+def city_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the snapshot as CSV by city and status, and count what the files hold."""
+    base = ensure_checkpoint_dir(spark)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = f"{base.rstrip('/')}/city-files-{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
+    return city_file_summary(publish_city_files(snapshot(spark, data_dir), folder))

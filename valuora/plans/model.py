@@ -325,3 +325,8 @@ def deals_from_snapshot(spark: SparkSession, data_dir: str, snap: DataFrame,
         "rank", *KEY, "mls_id", "city", "price", "predicted_price", "value_score",
         "composite_score", "adu_likely", "estimated_adu_rent", "estimated_mortgage",
         "net_monthly_cost")
+
+
+def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives the saved valuation model, whichever candidate won."""
+    return ops.model_importance(bundle(spark, data_dir), spark)

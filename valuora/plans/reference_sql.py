@@ -35,7 +35,9 @@ def _title(expr: str) -> str:
 
 def _canonical_city(expr: str) -> str:
     t = f"trim({expr})"
-    rest = f"regexp_extract({t}, '^[A-Za-z0-9]{{6}}\\s+(.+)$', 1)"
+    junk = f"regexp_extract({t}, '^([A-Za-z0-9]{{6}})\\s+.+$', 1)"
+    rest = (f"(CASE WHEN regexp_matches({junk}, '[0-9]') OR NOT regexp_matches({junk}, '[A-Z]') "
+            f"THEN regexp_extract({t}, '^[A-Za-z0-9]{{6}}\\s+(.+)$', 1) ELSE '' END)")
     repaired = f"(CASE WHEN {rest} <> '' THEN trim({rest}) ELSE {t} END)"
     return (f"(CASE {repaired} WHEN 'Juniper Fl' THEN 'Juniper Flats' "
             f"WHEN 'Pinecrest Rdg' THEN 'Pinecrest Ridge' WHEN 'Copper Msa' THEN 'Copper Mesa' "

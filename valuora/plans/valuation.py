@@ -8,16 +8,24 @@ scoring operators.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuora.functions.stats import clip
+from valuora.operators import comparables
 from valuora.operators import criteria as crit
 from valuora.operators import diagnostics as diag
-from valuora.operators import scoring
+from valuora.operators import history, market, scoring
 from valuora.operators import valuation as val
+from valuora.operators.listings import listing_snapshot
+from valuora.operators.prepare import prepare_untrimmed, price_trim
 from valuora.operators.ranking import rank_rows
+from valuora.plans import regional
 from valuora.plans.prepared import prepared
-from valuora.session import stage
+from valuora.session import materialize, stage
+from valuora.sources.tables import read_table
 
 
 def coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +39,15 @@ def sold_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.with_residuals(val.with_prediction(rows, coefficients(spark, data_dir)))
 
 
+def active_targets(listed: DataFrame,
+                   criteria: crit.BuyerCriteria = crit.BuyerCriteria()) -> DataFrame:
+    return listed.filter(~F.col("sold") & F.col("city").isin(list(criteria.target_cities)))
+
+
 def population(spark: SparkSession, data_dir: str,
                criteria: crit.BuyerCriteria = crit.BuyerCriteria()) -> DataFrame:
     """Active listings in the target cities: the scoring population."""
-    return prepared(spark, data_dir).filter(
-        ~F.col("sold") & F.col("city").isin(list(criteria.target_cities)))
+    return active_targets(prepared(spark, data_dir), criteria)
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +165,46 @@ def explore_scored(spark: SparkSession, data_dir: str) -> DataFrame:
                          "pct_below_market", "value_score", "composite_score",
                          F.col("rank").cast("int"))
 
+
+def deals_from_exports(spark: SparkSession, data_dir: str, exports: DataFrame) -> DataFrame:
+    """The top deals as they come out of the given export lines alone."""
+    listed = materialize(price_trim(prepare_untrimmed(
+        listing_snapshot(exports), regional.price_index_features(spark, data_dir),
+        regional.permit_features(spark, data_dir), regional.zip_income_table(spark, data_dir),
+        read_table(spark, data_dir, "city_counties"))), "prepared-of-exports")
+    fitted = materialize(val.fit_log_linear(val.fitting_rows(listed)), "coefficients-of-exports")
+    active = val.with_prediction(active_targets(listed), fitted)
+    return scoring.top_deals(crit.apply_criteria(scoring.score_population(active)))
+
+
+def deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the top deals differ from those of the export day before."""
+    exports = read_table(spark, data_dir, "listing_exports")
+    day = F.to_date("exported_at")
+    latest = exports.agg(F.max(day)).first()[0]
+    before = deals_from_exports(spark, data_dir, exports.where(day < F.lit(latest)))
+    return history.deal_changes(before, scoring.top_deals(matches(spark, data_dir)))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest similar sold homes of every active target listing."""
+    return comparables.comparable_sales(population(spark, data_dir),
+                                        prepared(spark, data_dir).where("sold"))
+
+
+def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of listing attributes, discounts and valuation errors, overall and per city."""
+    active = prepared(spark, data_dir).where("not sold")
+    sold = sold_residuals(spark, data_dir)
+    measures = [
+        (active, "price", F.col("price"), 40), (active, "sqft", F.col("sqft"), 35),
+        (active, "price_per_sqft", F.when(F.col("sqft") > 0, F.col("price") / F.col("sqft")), 35),
+        (active, "days_on_market", clip(F.col("days_on_market"), 0, 120), 30),
+        (scored(spark, data_dir), "pct_below_market", clip(F.col("pct_below_market"), -30, 30), 40),
+        (sold, "residual", F.col("residual"), 40),
+        (sold, "pct_error", clip(F.col("pct_error"), -80, 80), 60),
+    ]
+    values = [rows.select(F.lit(name).alias("measure"), "city", value.cast("double").alias("value"))
+              for rows, name, value, _ in measures]
+    return market.histograms(reduce(DataFrame.unionAll, values),
+                             {name: bins for _, name, _, bins in measures})

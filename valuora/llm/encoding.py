@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -24,7 +24,7 @@ _UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n")
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Marks a chunk that stands for itself; other chunks follow a space or start with a line feed.
 _AS_IS = "\r"
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 600_000
 CACHED_CHARS = 64
 
 
@@ -63,8 +63,8 @@ class ChunkEncoder:
         self._ends = dict(zip(".,", self._encode_each([".", ","]), strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        if len(self._ids) > self._limit:
-            self._ids.clear()
+        if len(self._ids) > self._limit:  # those met first are the most common ones
+            self._ids = dict(islice(self._ids.items(), self._limit // 2))
         pieces = [split_chunks(text or "") for text in texts]
         found = [list(map(self._ids.get, chunks)) for chunks in pieces]
         fresh = self._encode_new({c for chunks, ids in zip(pieces, found, strict=True)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
@@ -75,6 +76,8 @@ class ModelSettings:
     boosted: BoostedSettings = field(default_factory=BoostedSettings)
     # Fits launched at once from driver threads; each is a distributed job.
     parallelism: int = 16
+    # Cross-validation fits at once: few, so that an interrupted run has finished some.
+    validation_fits: int = 2
     # Partitions of every fit's input; raise it for millions of training rows.
     fit_partitions: int = 4
     # "normal" holds up to 4,096 features; set "l-bfgs" for more.
@@ -401,7 +404,9 @@ def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettin
     run a few at a time from driver threads, each a distributed Spark job.
     With ``scores_dir``, each finished fit's score is kept there, and a run
     that was interrupted goes on with the fits that are missing. The folder
-    must belong to one set of rows and settings.
+    must belong to one set of rows and settings. Sessions that need the same
+    scores at the same time share the work, since each takes the fits in an
+    order of its own and skips those that are there.
     """
     spark = part.sparkSession
     folded = materialize(assign_folds(part, n_folds, seed), "folds")
@@ -425,8 +430,9 @@ def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettin
         m = rmse_log(predict_raw(model, spec, test_rows, cand)).collect()[0]
         return (cand, k, m["rmse"], m["mae"], m["mape"])
 
-    with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
-        results = list(pool.map(run, jobs))
+    shuffled = random.Random(spark.sparkContext.applicationId).sample(jobs, len(jobs))
+    with ThreadPoolExecutor(max_workers=settings.validation_fits) as pool:
+        results = sorted(pool.map(run, sorted(shuffled, key=lambda job: job[0] != "ridge")))
     per_fold = spark.createDataFrame(results, SCORES)
     med_price = part.agg(quantile("price", 0.5).alias("_med"))
     return (per_fold.groupBy("candidate")

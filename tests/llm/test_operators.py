@@ -199,6 +199,14 @@ def test_repeated_sentences_stay_once(documents, texts, empty):
     assert sentence_spans.remove_repeated_sentences(empty).count() == 0
 
 
+def test_short_last_sentences_of_a_repeated_passage_go(spark):
+    passage = f"{words('long', 20)}. {words('short', 5)}. {words('last', 4)}. "
+    rows = [(i, sentences(f"before-{i}", 2) + " " + passage + sentences(f"after-{i}", 3)) for i in (1, 2)]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_sentences(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: sentences("before-2", 2) + " " + sentences("after-2", 3)}
+
+
 def test_language_of_held_out_texts(spark, empty):
     made_up = {"xx": "tak mora lipu sen", "yy": "grun dorf schal wek", "zz": "ici vela non que"}
     rows = [(i, " ".join(random.Random(i).choices(made_up[lang].split(), k=12)), lang, None, None, None)

@@ -1,9 +1,11 @@
 """Removal of repeated passages by sliding spans of sentences.
 
-From every sentence on, the shortest run of sentences with at least
-``MIN_WORDS`` words is hashed: mostly two to four sentences, or one that is
-that long by itself. Runs meet over the whole corpus, and sentences covered by
-any occurrence but the first (by document id, then position) are removed.
+From every sentence on, and back from every sentence, the shortest run of
+sentences with at least ``MIN_WORDS`` words is hashed: mostly two to four
+sentences, or one that is that long by itself. Both kinds together cover every
+sentence of a repeated passage that has so many words. Runs meet over the whole
+corpus, and sentences covered by any occurrence but the first (by document id,
+then position) are removed.
 
 Null and empty texts stay empty, as does what has fewer words. Sentences end at
 a full stop, question or exclamation mark before white space, and at line ends.
@@ -43,9 +45,11 @@ def span_hashes(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int,
     words = [text[a:b].split() for a, b in zip(bounds, bounds[1:], strict=False)]
     hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words], np.uint64).tobytes()
     total = np.cumsum([0, *map(len, words)])
-    last = np.searchsorted(total, total[:-1] + min_words)
-    return [(i, j - i, xxhash.xxh3_64_intdigest(hashes[8 * i:8 * j]))
-            for i, j in enumerate(last.tolist()) if j <= len(words)]
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    runs = {(i, j) for i, j in enumerate(ends.tolist()) if j <= len(words)}
+    runs.update((i, j) for j, i in enumerate(starts.tolist(), 1) if i >= 0)
+    return [(i, j - i, xxhash.xxh3_64_intdigest(hashes[8 * i:8 * j])) for i, j in sorted(runs)]
 
 
 def corpus_spans(documents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -182,6 +183,22 @@ def test_repeated_strings_equal_brute_force(documents, texts, empty, monkeypatch
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_cuts(spark):
+    passage = sentences("shared", 9)
+    known, held = "Known start. " + passage, passage + " And more."
+    # Made-up clean text with the same low 16 bits of CRC-32 as ``held``.
+    clean = next(t for t in (f"{k} {sentences('clean', 12)}" for k in itertools.count())
+                 if (zlib.crc32(t.encode()) ^ zlib.crc32(held.encode())) & 0xFFFF == 0)
+    rows = [(-2, known), (None, held), (-1, held), (None, clean)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = repeated_text.remove_repeated_text(frame).collect()
+    whole = len(clean.encode())
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed > 0) for r in cut) == sorted(
+        [(-2, len(known), True), (-1, len(held), True), (0, len(held), True), (0, whole, False)])
+    left = sentence_spans.remove_repeated_sentences(frame).collect()
+    assert len(left) == 4 and clean in {r.text for r in left}
+
+
 def test_cut_documents_keep_their_columns(documents):
     cut = repeated_text.cut_documents(documents)
     assert cut.columns == documents.columns

@@ -17,7 +17,7 @@ anchors at the same place. Blocks are compared whole, by hash:
 
 Null and empty texts stay as they are, as do texts shorter than ``LENGTH``.
 Repeated rows repeat each other's strings. Rows are told apart by id and a
-check number of their text.
+hash of their text.
 """
 
 from __future__ import annotations
@@ -97,16 +97,16 @@ def corpus_blocks(documents: DataFrame) -> DataFrame:
                 blocks += [digest(text[a:b + LENGTH - 1])
                            for a, b in zip(first, first[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(checks, pa.int32()),
+                [pa.array(ids, pa.int64()), pa.array(checks, pa.int64()),
                  pa.array(starts, pa.int32()), pa.array(counts, pa.int32()),
                  _signed(anchors), _signed(blocks)],
                 names=["doc_id", "text_check", "start", "strings", "anchor", "block"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, text_check int, start int, strings int, anchor long, block long")
+        cut, "doc_id long, text_check long, start int, strings int, anchor long, block long")
 
 
-_RUN = "doc_id long, text_check int, start int, strings int"
+_RUN = "doc_id long, text_check long, start int, strings int"
 
 
 def _different_blocks(contested: DataFrame, packed: DataFrame) -> DataFrame:
@@ -128,11 +128,11 @@ def _different_blocks(contested: DataFrame, packed: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(out, schema=_BLOCK_SCHEMA)
 
     joined = join_rows(packed, places, "inner").select("doc_id", "text_check", "packed", "places")
-    return joined.mapInArrow(fetch, "doc_id long, text_check int, anchor long, start int, "
+    return joined.mapInArrow(fetch, "doc_id long, text_check long, anchor long, start int, "
                                     "strings int, met_once boolean, kinds long, bytes binary")
 
 
-_BLOCK_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_check", pa.int32()),
+_BLOCK_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_check", pa.int64()),
                            ("anchor", pa.int64()), ("start", pa.int32()), ("strings", pa.int32()),
                            ("met_once", pa.bool_()), ("kinds", pa.int64()), ("bytes", pa.binary())])
 
@@ -159,7 +159,7 @@ def _repeated_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                         for a, b in edges.reshape(-1, 2).tolist()]
         columns = zip(*out, strict=True) if out else [[]] * 4
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(),
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(),
                                                       pa.int32()), strict=True)],
             names=["doc_id", "text_check", "start", "strings"])
 
@@ -183,7 +183,7 @@ def _each_string(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for r in rows for k in range(r["strings"])]
             columns = zip(*flat, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(),
+                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(),
                                                             pa.bool_()), strict=True)),
                  pa.array(_string_hashes(rows).view(np.int64))],
                 names=["doc_id", "text_check", "start", "met_once", "string"])
@@ -209,7 +209,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     together = (different.where(F.col("kinds") <= BLOCKS_TOGETHER).repartition(tasks, "anchor")
                 .sortWithinPartitions("anchor").mapInArrow(_repeated_in_task, _RUN))
     single = different.where(F.col("kinds") > BLOCKS_TOGETHER).mapInArrow(
-        _each_string, "doc_id long, text_check int, start int, met_once boolean, string long")
+        _each_string, "doc_id long, text_check long, start int, met_once boolean, string long")
     again = single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
     spread = single.where("met_once").join(again, "string").select(
         "doc_id", "text_check", "start", F.lit(1).alias("strings"))

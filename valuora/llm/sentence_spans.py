@@ -9,7 +9,7 @@ then position) are removed.
 
 Null and empty texts stay empty, as does what has fewer words. Sentences end at
 a full stop, question or exclamation mark before white space, and at line ends.
-Repeated rows are occurrences of their own, told apart by a check number of the
+Repeated rows are occurrences of their own, told apart by a hash of the
 text; rows alike in both lose the same sentences. White space is kept with the
 sentence before it.
 """
@@ -60,12 +60,13 @@ def corpus_spans(documents: DataFrame) -> DataFrame:
                     for span in span_hashes(text)]
             columns = list(zip(*flat, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.int32()) for c in columns[1:4]),
+                [*(pa.array(c, pa.int64()) for c in columns[:2]),
+                 *(pa.array(c, pa.int32()) for c in columns[2:4]),
                  pa.array(np.array(columns[4], np.uint64).view(np.int64))],
                 names=["doc_id", "text_check", "start", "sentences", "span"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        spans, "doc_id long, text_check int, start int, sentences int, span long")
+        spans, "doc_id long, text_check long, start int, sentences int, span long")
 
 
 def remove_repeated_sentences(documents: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Joining per-document results to whole texts.
 
-A row is named by its id and a check number of its text, so that rows which
+A row is named by its id and a 64-bit hash of its text, so that rows which
 share an id, or have none, keep their own results. Texts travel compressed,
 which halves what a join moves.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ ROWS_AT_ONCE = 256
 
 
 def text_check(text: bytes) -> int:
-    return zlib.crc32(text) & 0xFFFF
+    """A 64-bit hash of the text, as a signed integer."""
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes]]]:
@@ -42,16 +43,17 @@ def packed_texts(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(text_check, texts), pa.int32()),
+                [batch.column(0), pa.array(map(text_check, texts), pa.int64()),
                  pa.array(map(press.compress, texts), pa.binary()), batch.column(2)],
                 names=["doc_id", "text_check", "packed", "carried"])
 
     return source.mapInArrow(pack, T.StructType([
-        T.StructField("doc_id", T.LongType()), T.StructField("text_check", T.IntegerType()),
+        T.StructField("doc_id", T.LongType()), T.StructField("text_check", T.LongType()),
         T.StructField("packed", T.BinaryType()), source.schema["carried"]]))
 
 
 def join_rows(packed: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """Join results by doc_id and text_check; missing ids match each other."""
-    key = lambda df: df.withColumn("_id", F.coalesce("doc_id", F.lit(-1).cast("long")))
-    return key(packed).join(key(rows).drop("doc_id"), ["_id", "text_check"], how).drop("_id")
+    named = rows.withColumnsRenamed({"doc_id": "_id", "text_check": "_check"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_check") == F.col("_check"))
+    return packed.join(named, same, how).drop("_id", "_check")

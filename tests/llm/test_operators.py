@@ -238,6 +238,12 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.in_known_language(empty).count() == 0
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "plain words", None), (2, None, None), (3, "12 !", None), (4, "\n日本", None), (5, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.in_known_language(frame).collect()) == [1, 4]
+
+
 def test_fingerprints_estimate_weighted_jaccard(documents, texts, empty):
     make = weighted_sampling.Fingerprinter()
     errors = []

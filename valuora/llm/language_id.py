@@ -118,8 +118,13 @@ def held_out() -> Column:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, unchanged; the model learns from their labels."""
+    """The documents whose language can be told, unchanged; the model learns from their labels.
+
+    Without labels to learn from, every document with a letter in its text stays.
+    """
     model = train_language_model(documents.where(~held_out()))
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     language = predicted_language(documents.sparkSession, model)
     return documents.where(language["lang_pred"] != UNDETERMINED)
 

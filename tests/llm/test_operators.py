@@ -165,6 +165,16 @@ def test_near_duplicates_of_odd_rows(documents, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_one_row_of_a_group_stays_whatever_its_id(spark):
+    a, b, c = (sentences(k, 12) for k in "abc")
+    rows = [(1, a), (1, b), (1, a), (None, a), (None, c), (None, c), (0, b + " "), (None, None), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, simhash.one_per_group(frame).collect()))
+    assert kept == Counter([(1, a), (0, b + " "), (None, c), (None, None)])
+    apart = frame.where("doc_id = 1")
+    assert Counter(r.text for r in simhash.one_per_group(apart).collect()) == Counter([a, b])
+
+
 @pytest.mark.parametrize("together", [500, 0])
 def test_repeated_strings_equal_brute_force(documents, texts, empty, monkeypatch, together):
     monkeypatch.setattr(repeated_text, "BLOCKS_TOGETHER", together)

@@ -60,14 +60,16 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of every row."""
+    """doc_id, fingerprint (as a signed 64-bit integer) and text_hash, of the exact text, of every row."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], "<u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view("<i8"))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(values.view("<i8")), batch.column(2)],
+                names=["doc_id", "fingerprint", "text_hash"])
 
-    return documents.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        hashed, "doc_id long, fingerprint long, text_hash long")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -148,30 +150,40 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
     return pairs.unionAll(stars).distinct()
 
 
+def _with_components(hashed: DataFrame) -> DataFrame:
+    """``hashed`` with root, the same for a whole component, and component_id, its smallest id."""
+    nodes = written(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "nodes")
+    roots = connected_components(fingerprint_links(nodes)).withColumnRenamed("node", "fingerprint")
+    rooted = nodes.join(roots, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    labels = written(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"),
+                     "labels")
+    return hashed.join(labels, "fingerprint")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest id reachable over links.
 
     Rows without an id keep their fingerprint's component.
     """
     hashed = written(fingerprints(documents, shingle_words), "fingerprints")
-    nodes = written(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "nodes")
-    roots = connected_components(fingerprint_links(nodes)).withColumnRenamed("node", "fingerprint")
-    rooted = nodes.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "labels")
-    return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _with_components(hashed).select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group, unchanged.
+    """One document of each group, unchanged: the one with the smallest id, missing ids last.
 
-    Of rows that share an id one stays. Rows without an id can't be told apart
-    from others and all stay.
+    A hash of the text decides between rows that share an id or have none, so
+    different texts under one id stay apart. Rows alike in both count as one.
     """
-    kept = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return (documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionAll(documents.where("doc_id is null")))
+    key = {"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0))}
+    first = (_with_components(written(fingerprints(documents), "fingerprints")).withColumns(key)
+             .groupBy("root").agg(F.min(F.struct(*key, "text_hash")).alias("first"))
+             .select("first._no_id", "first._id", F.col("first.text_hash").alias("_text_hash")))
+    return (documents.withColumns(key | {"_text_hash": F.xxhash64("text")})
+            .join(first, first.columns, "left_semi").dropDuplicates(first.columns)
+            .select(documents.columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

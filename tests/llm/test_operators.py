@@ -286,10 +286,23 @@ def test_tiling_finds_reordered_items(spark, documents):
     assert set(found) == {(50, 7), (52, 8)}
     assert found[50, 7].coverage == 1 and found[50, 7].tiles == 2
     clean = decontamination.without_contaminated(more, items)
-    assert clean.columns == more.columns and clean.count() == more.count() - 2
+    assert clean.columns == more.columns and clean.count() == more.count() - 1
+    assert clean.where("doc_id = 50").count() == 0  # the three words of item 8 alone drop nothing
     assert decontamination.contaminated_documents(more, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_only_whole(spark):
+    items = spark.createDataFrame([(1, "what is the name of the longest river"), (2, "the river")],
+                                  "item_id long, text string")
+    rows = [(1, "he asked what is the name of my horse"), (2, "down by the river"),
+            (3, "so what is the name of the longest river then")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated_documents(frame, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(2, 2, 1.0), (3, 1, 1.0)]
+    clean = decontamination.without_contaminated(frame, items).collect()
+    assert sorted(r.doc_id for r in clean) == [1, 2]
+
+
 def test_only_maximal_conversations_are_rendered(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "PART_TURNS", 2)
     # Made-up chats: 1 begins 2; 3 repeats 2; 4 differs in its last turn; 5 has nulls and a marker.

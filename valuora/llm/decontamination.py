@@ -5,11 +5,13 @@ that share a run of ``min_match`` words are a candidate pair. Tiling then marks
 the longest matches that don't overlap, again and again, down to that length; a
 running hash (Karp-Rabin) finds the matches of each length. An item whose words
 are covered to at least ``min_coverage`` is in the document, also when its
-parts come in another order.
+parts come in another order. Items of up to ``WHOLE_WORDS`` words must be
+covered fully, since a single common phrase can make up half of them.
 
 The benchmark is broadcast in blocks of bounded size, so any number of items
 can be searched for; every block sees every whole document. Items with fewer
-words than ``min_match`` match as a whole. Null and empty texts and items match
+words than ``min_match`` match as a whole; they are reported, but are too common
+to leave a document out for. Null and empty texts and items match
 nothing. Repeated rows give repeated results.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
+WHOLE_WORDS = 10
 #: Characters of benchmark text in one broadcast block, as expected over a hash of the items.
 BLOCK_CHARS = 8_000_000
 _WORD = re.compile(r"\w+")
@@ -111,7 +114,7 @@ class BenchmarkBlock:
             item_id, wanted = self.items[item]
             tiles = greedy_tiles(wanted, _shared_runs(words, places), min(self.min_match, len(wanted)))
             covered = sum(n for _, _, n in tiles)
-            if covered >= min_coverage * len(wanted):
+            if covered >= (1 if len(wanted) <= WHOLE_WORDS else min_coverage) * len(wanted):
                 out.append((item_id, covered, len(wanted), len(tiles)))
         return out
 
@@ -159,9 +162,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item is found, unchanged."""
+    """The documents in which no benchmark item of ``MIN_MATCH`` or more words is found, unchanged."""
     for matches in benchmark_matches(benchmark):
-        documents = documents.where(F.size(matches) == 0)
+        documents = documents.where(~F.exists(matches, lambda m: m["item_words"] >= MIN_MATCH))
     return documents
 
 

@@ -34,8 +34,8 @@ MIN_CHARS = 7
 MIN_COUNT = 2
 #: How many times more common a word's standard form must be.
 DOMINANCE = 10
-HELD_WORDS = 400_000
-PAIRS_AT_ONCE = 500_000
+HELD_WORDS = 150_000
+PAIRS_AT_ONCE = 50_000
 #: Numbers per range of words; ranges take the bits above.
 RANGE_BITS = 40
 
@@ -162,7 +162,7 @@ def _pairs(words: DataFrame) -> DataFrame:
                 rows = 2 * len(nodes) - 1
                 out[2].extend([number] * rows)
                 out[3].extend([n] * rows)
-                if len(out[0]) > PAIRS_AT_ONCE:
+                if len(out[0]) >= PAIRS_AT_ONCE:
                     yield flush()
         yield flush()
 

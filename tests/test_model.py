@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from valuora.operators import model as ops
+from valuora.operators import trees
 
 
 def training_rows(spark, n=300, seed=3):
@@ -30,6 +31,17 @@ def training_rows(spark, n=300, seed=3):
                            "weight": 0.5 + F.col("line_no") % 3})
 
 
+def standardized(spec, pdf):
+    """One column per feature, as its definition says: filled, centred and scaled."""
+    numbers = np.stack(pdf["numbers"])
+    columns = []
+    for k, (name, kind, value) in enumerate(zip(spec.names, spec.kinds, spec.values)):
+        column = numbers[:, k] if kind == "num" else (pdf[kind] == value).to_numpy(float)
+        column = np.where(np.isnan(column), spec.medians[k] or 0.0, column)
+        columns.append((column - (spec.means[k] or 0.0)) / (spec.stds[k] or 1.0))
+    return np.stack(columns, axis=1)
+
+
 def test_recency_weights(spark):
     df = spark.createDataFrame([(i, d, 500000.0, 2000.0, True) for i, d in enumerate([0, 180, 360])],
                                "line_no int, feat_days_since_sale int, price double, sqft double, "
@@ -41,15 +53,18 @@ def test_recency_weights(spark):
 def test_ridge_matches_closed_form(spark):
     rows = training_rows(spark)
     spec = ops.feature_spec(rows)
-    model = ops.fit_candidate("ridge", rows, spec, True)
-    pdf = spec.with_vector(rows, True, "v").select("v", "label", "weight").toPandas()
-    x = np.vstack([np.asarray(v.toArray()) for v in pdf["v"]])
+    model = ops.fit_candidate("ridge", rows, True)
+    pdf = rows.select("label", "weight", *ops.inputs(rows)).toPandas()
+    x = standardized(spec, pdf)
     y, w = pdf["label"].to_numpy(), pdf["weight"].to_numpy()
     xm, ym = (w[:, None] * x).sum(0) / w.sum(), (w * y).sum() / w.sum()
     xc, yc = x - xm, y - ym
     beta = np.linalg.solve(xc.T @ (w[:, None] * xc) + 10.0 * np.eye(x.shape[1]), xc.T @ (w * yc))
-    assert np.allclose(model.coefficients.toArray(), beta, atol=1e-9)
-    assert model.intercept == pytest.approx(ym - xm @ beta, abs=1e-9)
+    got = {r.feature: r.coefficient for r in ops.ridge_coefficients(model, spec, spark).collect()}
+    assert got.pop("(intercept)") == pytest.approx(ym - xm @ beta, abs=1e-9)
+    assert list(got) == spec.names and np.allclose(list(got.values()), beta, atol=1e-9)
+    assert model.predict(np.stack(pdf["numbers"]), [pdf["city"].tolist(), pdf["zip"].tolist()]) == pytest.approx(
+        ym + (x - xm) @ beta)
     assert spec.names[-6:] == ["city_Alpha", "city_Beta", "zip_83000", "zip_83001", "zip_83002",
                                "zip_83003"]
 
@@ -94,12 +109,30 @@ def test_bundle_round_trip(spark):
     path = tempfile.mkdtemp(prefix="run-bundle-")
     bundle.save(path, holdout, calib)
     loaded = ops.Bundle.load(spark, path)
-    before = ops.predict_raw(bundle.model, bundle.spec, rows, "ridge").select("line_no", "raw_prediction")
-    after = ops.predict_raw(loaded.model, loaded.spec, rows, "ridge").select(
+    before = ops.predict_raw(bundle.model, rows).select("line_no", "raw_prediction")
+    after = ops.predict_raw(loaded.model, rows).select(
         "line_no", F.col("raw_prediction").alias("again"))
     diffs = before.join(after, "line_no").select(F.max(F.abs(F.col("raw_prediction") - F.col("again"))))
     assert diffs.first()[0] <= 1e-9
     assert loaded.metadata["r2"] > 0 and loaded.metadata["model"] == "ridge"
+    assert set(rows.columns) <= set(loaded.table(spark, "holdout").columns)
+    assert loaded.table(spark, "holdout").count() == 60
+
+    class Unfinished(Exception):
+        pass
+
+    class Stops(ops.RidgeModel):
+        def to_bytes(self):
+            raise Unfinished
+
+    changed = ops.Bundle("ridge", Stops(**vars(bundle.model)), bundle.spec, {**bundle.metadata, "r2": 0.5})
+    with pytest.raises(Unfinished):  # the holdout rows are written by then, the model is not
+        changed.save(path, holdout.limit(1), calib)
+    again = ops.Bundle.load(spark, path)
+    assert again.metadata == loaded.metadata and again.table(spark, "holdout").count() == 60
+    changed.model = bundle.model
+    changed.save(path, holdout, calib)
+    assert ops.Bundle.load(spark, path).metadata["r2"] == 0.5
 
 
 def test_permutation_ignores_unused_feature(spark):
@@ -109,38 +142,69 @@ def test_permutation_ignores_unused_feature(spark):
     bundle, _, _ = ops.train_bundle(rows, cv)
     holdout = rows.filter("is_holdout")
     imp = {r.feature: r.importance for r in
-           ops.permutation_importance(bundle, holdout, repeats=3, top_n=200).collect()}
+           ops.permutation_importance(bundle.model, bundle.spec.names, holdout, repeats=3, top_n=200).collect()}
     assert imp["lot_sqft"] == 0.0
     assert imp["sqft"] > 0
     again = {r.feature: r.importance for r in
-             ops.permutation_importance(bundle, holdout.repartition(5), repeats=3,
+             ops.permutation_importance(bundle.model, bundle.spec.names, holdout.repartition(5), repeats=3,
                                         top_n=200).collect()}
     assert again == pytest.approx(imp, abs=1e-12)
 
 
-
-
-def test_interrupted_cross_validation_goes_on(spark, monkeypatch, tmp_path):
-    rows, fits, fit = training_rows(spark, 60), [], ops.fit_candidate
-    settings = ops.ModelSettings(
-        forest=ops.ForestSettings(num_trees=3, max_depth=3),
-        boosted=ops.BoostedSettings(rounds=2, max_depth=2), parallelism=1)
-
-    def failing(candidate, *args, **kwargs):
-        if len(fits) == 3:
-            raise RuntimeError("stopped")
-        fits.append(candidate)
-        return fit(candidate, *args, **kwargs)
-
-    monkeypatch.setattr(ops, "fit_candidate", failing)
-    run = lambda: ops.cross_validate(rows, settings=settings, n_folds=2, scores_dir=str(tmp_path))
-    with pytest.raises(RuntimeError):
-        run()
-    monkeypatch.setattr(ops, "fit_candidate", lambda c, *a, **k: fits.append(c) or fit(c, *a, **k))
-    resumed = {r.candidate: r.rmse_mean for r in run().collect()}
-    assert sorted(fits) == sorted(["ridge", "forest", "boosted"] * 2)
-    fresh = ops.cross_validate(rows, settings=settings, n_folds=2)
-    assert resumed == pytest.approx({r.candidate: r.rmse_mean for r in fresh.collect()})
+SMALL = ops.ModelSettings(
+    forest=ops.TreeSettings(trees=5, max_depth=4, min_rows=3),
+    boosted=ops.TreeSettings(trees=12, max_depth=3, learning_rate=0.3, row_sampling=0.8, feature_sampling=0.8))
+
+
+@pytest.mark.parametrize("candidate", ops.CANDIDATES)
+def test_folds_fitted_together_equal_separate_fits(spark, candidate):
+    rows = ops.assign_folds(training_rows(spark, 160), 3)
+    errors = []
+    for k in range(3):
+        model = ops.fit_candidate(candidate, rows.filter(F.col("fold") != k), False, SMALL)
+        test = ops.predict_raw(model, rows.filter(F.col("fold") == k))
+        errors.append(test.select(F.sqrt(F.avg((F.col("raw_prediction") - F.col("label")) ** 2))).first()[0])
+    got = ops.cross_validate(training_rows(spark, 160), (candidate,), SMALL, n_folds=3).first()
+    assert got.rmse_mean == pytest.approx(np.mean(errors), rel=1e-6)
+    assert got.rmse_std == pytest.approx(np.std(errors), rel=1e-4, abs=1e-9)
+    assert got.rmse_mean < 0.25
+
+
+@pytest.mark.parametrize("candidate", ["forest", "boosted"])
+def test_trees_grown_over_many_parts_are_the_same(spark, candidate):
+    data = ops.training_rows(ops.assign_folds(training_rows(spark, 200), 2), F.array(F.lit(0), F.col("fold") + 1))
+    settings = getattr(SMALL, candidate)
+    one = trees.fit_trees(data.each(), data.places, data.fills, settings)
+    many = trees.fit_trees(data.each(), data.places, data.fills, settings, part_rows=90)
+    assert sorted(one) == sorted(many) == [0, 1, 2]
+    rows = data.rows.toPandas()
+    numbers, places = np.stack(rows["numbers"]), [rows["city"].tolist(), rows["zip"].tolist()]
+    for fit in one:
+        assert one[fit].predict(numbers, places) == pytest.approx(many[fit].predict(numbers, places), abs=1e-9)
+
+
+@pytest.mark.parametrize("candidate", ops.CANDIDATES)
+def test_shuffled_features_equal_scoring_everything_again(spark, candidate):
+    data = ops.training_rows(training_rows(spark, 200))
+    model = ops.fit_models(candidate, data, SMALL)[0]
+    rows = data.rows.toPandas()
+    numbers, cities, zips = np.stack(rows["numbers"]), rows["city"].to_numpy(), rows["zip"].to_numpy()
+    order = np.random.default_rng(1).permutation(len(rows))
+    own, other = (numbers, [cities.tolist(), zips.tolist()]), (numbers[order], [cities[order].tolist(), zips[order].tolist()])
+    before, used = model.predict(*own), list(range(len(ops.BASE_FEATURES)))
+    for feature, change in zip(used, model.changes(own, other, used), strict=True):
+        mixed = numbers.copy()
+        mixed[:, feature] = numbers[order, feature]
+        assert before + change == pytest.approx(model.predict(mixed, own[1]), abs=1e-9)
+
+
+@pytest.mark.parametrize("candidate", ["ridge", "boosted"])
+def test_learning_curve_sizes(spark, candidate):
+    curve = ops.learning_curve(training_rows(spark, 203), candidate, SMALL, n_folds=3, sizes=4).orderBy(
+        "size_fraction").collect()
+    assert [r.size_fraction for r in curve] == pytest.approx([0.1, 0.4, 0.7, 1.0])
+    assert [r.train_rows for r in curve] == pytest.approx([0.1 * 135.3, 0.4 * 135.3, 0.7 * 135.3, 135.3], abs=1)
+    assert curve[-1].val_rmse_mean < curve[0].val_rmse_mean
 
 
 def test_stages_follow_new_files(spark, tmp_path):

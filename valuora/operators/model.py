@@ -16,23 +16,25 @@ from __future__ import annotations
 
 import json
 import math
-import os
-import random
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
-                                   LinearRegressionModel, RandomForestRegressionModel,
-                                   RandomForestRegressor)
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from valuora.functions.stats import quantile
+from valuora.operators import ridge
 from valuora.operators.adu import structural_score
 from valuora.operators.prepare import ALL_FEATURES
 from valuora.operators.ranking import rank_rows
+from valuora.operators.ridge import RidgeModel
+from valuora.operators.trees import TreeModel, TreeSettings, fit_trees
 from valuora.session import materialize, path_exists
 
 KEY = ["source_path", "line_no"]
@@ -48,40 +50,15 @@ QUINTILES = (0.2, 0.4, 0.6, 0.8)
 N_FOLDS = 5
 RIDGE_ALPHA = 10.0
 # Layout version of a saved bundle.
-BUNDLE_FORMAT = "bundle-1"
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    num_trees: int = 300
-    max_depth: int = 12
-    min_rows_per_leaf: int = 3
-    seed: int = SEED
-
-
-@dataclass(frozen=True)
-class BoostedSettings:
-    rounds: int = 400
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    row_sampling: float = 0.8
-    feature_sampling: float = 0.8
-    seed: int = SEED
+BUNDLE_FORMAT = "bundle-2"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     ridge_alpha: float = RIDGE_ALPHA
-    forest: ForestSettings = field(default_factory=ForestSettings)
-    boosted: BoostedSettings = field(default_factory=BoostedSettings)
-    # Fits launched at once from driver threads; each is a distributed job.
-    parallelism: int = 16
-    # Cross-validation fits at once: few, so that an interrupted run has finished some.
-    validation_fits: int = 2
-    # Partitions of every fit's input; raise it for millions of training rows.
-    fit_partitions: int = 4
-    # "normal" holds up to 4,096 features; set "l-bfgs" for more.
-    ridge_solver: str = "normal"
+    forest: TreeSettings = TreeSettings(trees=300, max_depth=12, min_rows=3, seed=SEED)
+    boosted: TreeSettings = TreeSettings(trees=400, max_depth=6, learning_rate=0.05, row_sampling=0.8,
+                                         feature_sampling=0.8, seed=SEED)
 
 
 def key_hash(seed: int, *salt) -> Column:
@@ -195,37 +172,6 @@ class FeatureSpec:
         return spark.createDataFrame(
             rows, "position int, feature string, median double, mean double, stddev_pop double")
 
-    def raw_columns(self, df: DataFrame) -> list[Column]:
-        """Unscaled feature values; NULLs take the training median, absent columns 0."""
-        cols = []
-        present = set(df.columns)
-        for name, kind, value, med in zip(self.names, self.kinds, self.values, self.medians):
-            if kind == "city":
-                x = F.when(F.col("city") == F.lit(value), 1.0).otherwise(0.0) \
-                    if "city" in present else F.lit(0.0)
-            elif kind == "zip":
-                x = F.when(F.col("_zip5") == F.lit(value), 1.0).otherwise(0.0) \
-                    if "_zip5" in present else F.lit(0.0)
-            elif name in present:
-                x = F.coalesce(F.col(name).cast("double"),
-                               F.lit(med if med is not None else 0.0))
-            else:
-                x = F.lit(0.0)
-            cols.append(x)
-        return cols
-
-    def scaled_columns(self, df: DataFrame) -> list[Column]:
-        out = []
-        for x, mu, sd in zip(self.raw_columns(df), self.means, self.stds):
-            centre = mu if mu is not None else 0.0
-            scale = sd if sd else 1.0
-            out.append((x - F.lit(centre)) / F.lit(scale))
-        return out
-
-    def with_vector(self, df: DataFrame, scaled: bool, col: str = "features") -> DataFrame:
-        exprs = self.scaled_columns(df) if scaled else self.raw_columns(df)
-        return df.withColumn(col, array_to_vector(F.array(*exprs)))
-
 
 def feature_spec(rows: DataFrame) -> FeatureSpec:
     """Compute feature order and statistics over training rows.
@@ -284,105 +230,113 @@ def feature_spec(rows: DataFrame) -> FeatureSpec:
 # ---------------------------------------------------------------- fitting
 
 
-def label_sigma(rows: DataFrame, weighted: bool) -> tuple[float, float]:
-    """(sum of weights, weighted population deviation of the label)."""
-    w = F.col("weight") if weighted else F.lit(1.0)
-    r = rows.agg(F.sum(w).alias("sw"), F.sum(w * F.col("label")).alias("swy"),
-                 F.sum(w * F.col("label") ** 2).alias("swyy")).collect()[0]
-    sw = r["sw"]
-    mean = r["swy"] / sw
-    var = max(r["swyy"] / sw - mean * mean, 0.0)
-    return sw, math.sqrt(var)
+Model = RidgeModel | TreeModel
 
 
-def tree_memory_mb(spark: SparkSession) -> int:
-    """Memory for split statistics per tree-growing pass.
+def inputs(df: DataFrame) -> list[Column]:
+    """What models read of a row: its numbers, NaN where missing, its city and its ZIP code.
 
-    It sets how many tree nodes are grown per pass over the data (fewer
-    passes with more memory), not the trees that result. Sized from the
-    executor heap shared by the concurrently running tasks.
+    Columns that ``df`` lacks count as 0, as no city and as no ZIP code.
     """
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        cores = spark.sparkContext.defaultParallelism
-    else:
-        heap = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-            conf.get("spark.executor.memory", "1g"))
-        cores = int(conf.get("spark.executor.cores", "1"))
-    budget = int(heap * 0.3 / max(cores, 1) / (1024 * 1024))
-    return max(64, min(budget, 2048))
-
-
-def fit_candidate(candidate: str, rows: DataFrame, spec: FeatureSpec, weighted: bool,
-                  settings: ModelSettings = ModelSettings(), label_col: str = "label"):
-    """Fit one candidate on ``rows`` (which carry ``label`` and ``weight``).
-
-    Rows are laid out by a hash of their key over ``settings.fit_partitions``
-    partitions. Tree learners seed their row sampling per partition, so the
-    same rows and settings give the same trees on any cluster.
-    """
-    spark = rows.sparkSession
-    laid_out = (rows.repartition(settings.fit_partitions, *KEY).sortWithinPartitions(*KEY))
-    data = spec.with_vector(laid_out, candidate == "ridge").select(
-        "features", F.col(label_col).alias("label"), *(["weight"] if weighted else [])).persist()
-    weight_col = "weight" if weighted else None
-    if candidate == "ridge":
-        sw, sigma = label_sigma(data, weighted)
-        reg = settings.ridge_alpha * sigma / sw if sw > 0 else 0.0
-        est = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
-                               solver=settings.ridge_solver,
-                               fitIntercept=True, maxIter=100, tol=1e-12)
-    elif candidate == "forest":
-        fs = settings.forest
-        est = RandomForestRegressor(numTrees=fs.num_trees, maxDepth=fs.max_depth,
-                                    minInstancesPerNode=fs.min_rows_per_leaf,
-                                    featureSubsetStrategy="all", seed=fs.seed,
-                                    maxMemoryInMB=tree_memory_mb(spark), cacheNodeIds=True)
-    elif candidate == "boosted":
-        bs = settings.boosted
-        est = GBTRegressor(maxIter=bs.rounds, stepSize=bs.learning_rate, maxDepth=bs.max_depth,
-                           subsamplingRate=bs.row_sampling,
-                           featureSubsetStrategy=str(bs.feature_sampling), seed=bs.seed,
-                           lossType="squared", maxMemoryInMB=tree_memory_mb(spark),
-                           cacheNodeIds=False)
-    else:
-        raise ValueError(f"unknown candidate {candidate!r}")
-    if weight_col:
-        est = est.setWeightCol(weight_col)
-    try:
-        return est.fit(data)
-    finally:
-        data.unpersist()
+    present = set(df.columns)
+    numbers = F.array(*(F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))) if f in present else F.lit(0.0)
+                        for f in BASE_FEATURES))
+    place = lambda c: F.col(c) if c in present else F.lit(None).cast("string")
+    return [numbers.alias("numbers"), place("city").alias("city"), place("_zip5").alias("zip")]
 
 
-def predict_raw(model, spec: FeatureSpec, rows: DataFrame, candidate: str,
-                out_col: str = "raw_prediction") -> DataFrame:
-    """Model output for each row (log price for log-target models)."""
-    vec = spec.with_vector(rows, candidate == "ridge", "_features")
-    model = model.copy()
-    model.setFeaturesCol("_features")
-    model.setPredictionCol(out_col)
-    return model.transform(vec).drop("_features")
+@dataclass
+class TrainingRows:
+    """Rows of several overlapping fits: ``fits`` lists the fits that a row takes part in."""
 
+    rows: DataFrame
+    places: list[list[str]]
+    fills: dict[int, np.ndarray]
 
-def rmse_log(pred: DataFrame, label: str = "label", p: str = "raw_prediction") -> DataFrame:
-    err = F.col(p) - F.col(label)
-    return pred.agg(F.sqrt(F.avg(err * err)).alias("rmse"),
-                    F.avg(F.abs(err)).alias("mae"),
-                    F.avg(F.abs(err) / F.abs(F.col(label)) * 100.0).alias("mape"),
-                    F.count(F.lit(1)).alias("n"))
+    def each(self) -> DataFrame:
+        """One row per row and fit."""
+        return self.rows.withColumn("fit", F.explode("fits")).drop("fits")
+
+
+def training_rows(df: DataFrame, fits: Column | None = None, weighted: bool = False,
+                  label: str = "label") -> TrainingRows:
+    """Model inputs of ``df`` for the given fits, by default a single one, number 0.
+
+    Only places and medians reach the driver: a row per place, and one per fit.
+    """
+    fits = F.array(F.lit(0)) if fits is None else fits
+    rows = materialize(df.select(
+        fits.alias("fits"), *inputs(df), F.col(label).cast("double").alias("label"),
+        (F.col("weight") if weighted else F.lit(1.0)).alias("weight"), key_hash(SEED).alias("key")), "model-rows")
+    places = [sorted(r[0] for r in rows.select(c).where(F.col(c).isNotNull()).distinct().collect())
+              for c in ("city", "zip")]
+    medians = rows.withColumn("fit", F.explode("fits")).groupBy("fit").agg(*(
+        quantile(F.nanvl(F.col("numbers")[k], F.lit(None)), 0.5) for k in range(len(BASE_FEATURES)))).collect()
+    return TrainingRows(rows, places, {r[0]: np.array([0.0 if m is None else m for m in r[1:]]) for r in medians})
+
+
+def fit_models(candidate: str, data: TrainingRows, settings: ModelSettings = ModelSettings()) -> dict[int, Model]:
+    """One model per fit of ``data``, all of them from the same passes over the rows."""
+    if candidate in ("forest", "boosted"):
+        return fit_trees(data.each(), data.places, data.fills, getattr(settings, candidate))
+    if candidate != "ridge":
+        raise ValueError(f"unknown candidate {candidate!r}")
+    centre = np.mean(list(data.fills.values()), axis=0)
+    label_centre = data.rows.agg(F.avg("label")).first()[0]
+    cells = data.rows.withColumn("cell", F.array_join("fits", ","))
+
+    def solved(rows: DataFrame, scales: dict[int, np.ndarray]) -> dict[int, RidgeModel]:
+        by_cell = ridge.sums_by_cell(rows, data.places, centre, label_centre)
+        models = {}
+        for fit, fill in data.fills.items():
+            first, *others = [sums for cell, sums in by_cell.items() if str(fit) in cell.split(",")]
+            models[fit] = ridge.solve(sum(others, first), data.places, centre, label_centre, fill,
+                                      settings.ridge_alpha, scales.get(fit))
+        return models
+
+    # Features are standardized without weights.
+    plain = solved(cells.withColumn("weight", F.lit(1.0)), {})
+    if data.rows.where("weight <> 1").isEmpty():
+        return plain
+    return solved(cells, {fit: model.scales for fit, model in plain.items()})
+
+
+def fit_candidate(candidate: str, rows: DataFrame, weighted: bool,
+                  settings: ModelSettings = ModelSettings(), label: str = "label") -> Model:
+    """Fit one candidate on ``rows``, which have the label and a weight."""
+    return fit_models(candidate, training_rows(rows, weighted=weighted, label=label), settings)[0]
+
+
+def prediction(spark: SparkSession, models: dict[int, Model]) -> Callable[..., Column]:
+    """A function of (fit, numbers, city, zip): what the fit's model says of the row."""
+    shared = spark.sparkContext.broadcast({fit: (type(m), m.to_bytes()) for fit, m in models.items()})
+    loaded: dict[int, Model] = {}
+
+    @F.pandas_udf("double")
+    def predict(fit: pd.Series, numbers: pd.Series, city: pd.Series, code: pd.Series) -> pd.Series:
+        out = np.zeros(len(fit))
+        for name in fit.unique().tolist():
+            if name not in loaded:
+                kind, data = shared.value[name]
+                loaded[name] = kind.from_bytes(data)
+            rows = (fit == name).to_numpy()
+            out[rows] = loaded[name].predict(np.stack(numbers[rows].to_list()),
+                                             [city[rows].tolist(), code[rows].tolist()])
+        return pd.Series(out)
+
+    return predict
+
+
+def predict_raw(model: Model, rows: DataFrame, out_col: str = "raw_prediction") -> DataFrame:
+    """Model output for each row (log price for log-target models)."""
+    return rows.withColumn(out_col, prediction(rows.sparkSession, {0: model})(F.lit(0), *inputs(rows)))
 
 
 def holdout_fit_report(candidate: str, train: DataFrame, settings: ModelSettings) -> DataFrame:
     """Fit on the training part (weighted), report log RMSE on the holdout."""
     fit_rows = train.filter(~F.col("is_holdout"))
-    test_rows = train.filter(F.col("is_holdout"))
-    spec = feature_spec(fit_rows)
-    model = fit_candidate(candidate, fit_rows, spec, True, settings)
-    pred = predict_raw(model, spec, test_rows, candidate)
-    mean_label = fit_rows.agg(F.avg("label").alias("_mu"))
-    base = pred.crossJoin(F.broadcast(mean_label))
+    pred = predict_raw(fit_candidate(candidate, fit_rows, True, settings), train.filter(F.col("is_holdout")))
+    base = pred.crossJoin(F.broadcast(fit_rows.agg(F.avg("label").alias("_mu"))))
     err, base_err = F.col("raw_prediction") - F.col("label"), F.col("_mu") - F.col("label")
     out = base.agg(F.sqrt(F.avg(err * err)).alias("holdout_rmse_log"),
                    F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse_log"),
@@ -392,48 +346,26 @@ def holdout_fit_report(candidate: str, train: DataFrame, settings: ModelSettings
                                          "baseline_rmse_log")
 
 
-SCORES = "candidate string, fold int, rmse double, mae double, mape double"
-
-
 def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettings = ModelSettings(),
-                   n_folds: int = N_FOLDS, seed: int = SEED,
-                   scores_dir: str | None = None) -> DataFrame:
+                   n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Unweighted k-fold comparison of the candidates in log space.
 
-    Statistics and model are refitted on the other folds of each fold. Fits
-    run a few at a time from driver threads, each a distributed Spark job.
-    With ``scores_dir``, each finished fit's score is kept there, and a run
-    that was interrupted goes on with the fits that are missing. The folder
-    must belong to one set of rows and settings. Sessions that need the same
-    scores at the same time share the work, since each takes the fits in an
-    order of its own and skips those that are there.
+    Statistics and model are refitted on the other folds of each fold. A
+    candidate's models for all folds are fitted together.
     """
     spark = part.sparkSession
     folded = materialize(assign_folds(part, n_folds, seed), "folds")
-    jobs = [(c, k) for c in candidates for k in range(n_folds)]
-
-    def run(job):
-        if scores_dir is None:
-            return score(job)
-        path = f"{scores_dir}/{job[0]}-{job[1]}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            spark.createDataFrame([score(job)], SCORES).coalesce(1).write.mode(
-                "overwrite").parquet(path)
-        return tuple(spark.read.schema(SCORES).parquet(path).first())
-
-    def score(job):
-        cand, k = job
-        fit_rows = folded.filter(F.col("fold") != k)
-        test_rows = folded.filter(F.col("fold") == k)
-        spec = feature_spec(fit_rows)
-        model = fit_candidate(cand, fit_rows, spec, False, settings)
-        m = rmse_log(predict_raw(model, spec, test_rows, cand)).collect()[0]
-        return (cand, k, m["rmse"], m["mae"], m["mape"])
-
-    shuffled = random.Random(spark.sparkContext.applicationId).sample(jobs, len(jobs))
-    with ThreadPoolExecutor(max_workers=settings.validation_fits) as pool:
-        results = sorted(pool.map(run, sorted(shuffled, key=lambda job: job[0] != "ridge")))
-    per_fold = spark.createDataFrame(results, SCORES)
+    data = training_rows(folded, F.array_remove(F.array(*(F.lit(k) for k in range(n_folds))), F.col("fold")))
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        models = dict(zip(candidates, pool.map(lambda c: fit_models(c, data, settings), candidates), strict=True))
+    row = inputs(folded)
+    scored = folded.select("fold", "label", *(prediction(spark, models[c])(F.col("fold"), *row).alias(c)
+                                              for c in candidates))
+    errors = scored.select("fold", "label", F.explode(F.create_map(
+        *(x for c in candidates for x in (F.lit(c), F.col(c) - F.col("label"))))).alias("candidate", "error"))
+    per_fold = errors.groupBy("candidate", "fold").agg(
+        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"), F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.abs(F.col("error")) / F.abs(F.col("label")) * 100.0).alias("mape"))
     med_price = part.agg(quantile("price", 0.5).alias("_med"))
     return (per_fold.groupBy("candidate")
             .agg(F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"),
@@ -446,43 +378,51 @@ def cross_validate(part: DataFrame, candidates=CANDIDATES, settings: ModelSettin
 # ---------------------------------------------------------------- bundle
 
 
-MODEL_CLASSES = {"ridge": LinearRegressionModel, "forest": RandomForestRegressionModel,
-                 "boosted": GBTRegressionModel}
+MODEL_CLASSES = {"ridge": RidgeModel, "forest": TreeModel, "boosted": TreeModel}
 
 
 @dataclass
 class Bundle:
-    """A trained model with everything needed to predict and explain it."""
+    """A trained model with everything needed to predict and explain it.
+
+    Each save writes a version of its own and only then adds its name to the
+    ``current`` table, in one file. A save that stops halfway thus leaves the
+    earlier version in use.
+    """
 
     candidate: str
-    model: object
+    model: Model
     spec: FeatureSpec
     metadata: dict
+    path: str | None = None
 
     def save(self, path: str, holdout: DataFrame, calibration: DataFrame) -> None:
         spark = holdout.sparkSession
-        self.model.write().overwrite().save(os.path.join(path, "model"))
-        holdout.write.mode("overwrite").parquet(os.path.join(path, "holdout"))
-        calibration.write.mode("overwrite").parquet(os.path.join(path, "calibration"))
-        # The metadata goes last: its commit marker is what makes a bundle exist.
-        meta = dict(self.metadata, candidate=self.candidate, spec=self.spec.to_json())
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode(
-            "overwrite").parquet(os.path.join(path, "metadata"))
+        version = f"{path}/versions/{uuid.uuid4().hex}"
+        holdout.write.parquet(f"{version}/holdout")
+        calibration.write.parquet(f"{version}/calibration")
+        meta = json.dumps(dict(self.metadata, candidate=self.candidate, spec=self.spec.to_json()))
+        spark.createDataFrame([(meta, self.model.to_bytes())], "meta string, model binary").coalesce(
+            1).write.parquet(f"{version}/model")
+        spark.range(1).select(F.current_timestamp().alias("saved_at"), F.lit(version).alias("version")).coalesce(
+            1).write.mode("append").parquet(f"{path}/current")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata", "_SUCCESS"))
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(spark, f"{path}/current/_SUCCESS")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
-        meta = json.loads(spark.read.parquet(os.path.join(path, "metadata")).first()["meta"])
+        version = spark.read.parquet(f"{path}/current").orderBy(F.desc("saved_at"), "version").first()["version"]
+        saved = spark.read.parquet(f"{version}/model").first()
+        meta = json.loads(saved["meta"])
         candidate = meta.pop("candidate")
         spec = FeatureSpec.from_json(meta.pop("spec"))
-        model = MODEL_CLASSES[candidate].load(os.path.join(path, "model"))
-        return Bundle(candidate, model, spec, meta)
+        return Bundle(candidate, MODEL_CLASSES[candidate].from_bytes(saved["model"]), spec, meta, version)
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """The saved ``holdout`` or ``calibration`` rows."""
+        return spark.read.parquet(f"{self.path}/{name}")
 
 
 def calibration_table(pred: DataFrame, min_city_rows: int = 5) -> DataFrame:
@@ -527,19 +467,17 @@ def apply_calibration(pred: DataFrame, calibration: DataFrame, smearing: float,
 def train_bundle(train: DataFrame, cv: DataFrame, settings: ModelSettings = ModelSettings()):
     """Refit the best CV candidate with weights and measure it on the holdout.
 
-    Returns (bundle, holdout predictions, calibration table, metrics row).
+    Returns (bundle, holdout rows with all their features, calibration table).
     """
     best = cv.orderBy("rmse_mean", "candidate").first()["candidate"]
     fit_rows = train.filter(~F.col("is_holdout"))
-    test_rows = train.filter(F.col("is_holdout"))
-    spec = feature_spec(fit_rows)
-    model = fit_candidate(best, fit_rows, spec, True, settings)
-    train_pred = predict_raw(model, spec, fit_rows, best)
+    model = fit_candidate(best, fit_rows, True, settings)
+    train_pred = predict_raw(model, fit_rows)
     smearing = train_pred.agg(F.avg(F.exp(F.col("label") - F.col("raw_prediction")))).first()[0]
-    hold = predict_raw(model, spec, test_rows, best).withColumn(
-        "smeared", F.exp("raw_prediction") * F.lit(smearing))
-    metrics = dollar_metrics(hold, predicted="smeared").first().asDict()
-    calib = calibration_table(hold.select("city", "price", "smeared"))
+    hold = predict_raw(model, train.filter(F.col("is_holdout")))
+    smeared = hold.withColumn("smeared", F.exp("raw_prediction") * F.lit(smearing))
+    metrics = dollar_metrics(smeared, predicted="smeared").first().asDict()
+    calib = calibration_table(smeared.select("city", "price", "smeared"))
     counts = train.agg(F.count_if(~F.col("is_holdout")).alias("n_train"),
                        F.count_if(F.col("is_holdout")).alias("n_holdout"),
                        F.first("mode").alias("mode")).first()
@@ -547,8 +485,7 @@ def train_bundle(train: DataFrame, cv: DataFrame, settings: ModelSettings = Mode
     meta = {"model": best, "mode": counts["mode"], "n_train": counts["n_train"],
             "n_holdout": counts["n_holdout"], "smearing": smearing, **metrics,
             "median_train_price": med_price, "log_target": True}
-    bundle = Bundle(best, model, spec, meta)
-    return bundle, hold.select(*KEY, "city", "price", "label", "raw_prediction"), calib
+    return Bundle(best, model, feature_spec(fit_rows), meta), hold, calib
 
 
 def metadata_frame(spark: SparkSession, meta: dict) -> DataFrame:
@@ -564,10 +501,12 @@ def metadata_frame(spark: SparkSession, meta: dict) -> DataFrame:
 # ---------------------------------------------------------------- explanation
 
 
-def ridge_coefficients(model, spec: FeatureSpec, spark: SparkSession) -> DataFrame:
-    coefs = [float(c) for c in model.coefficients.toArray()]
-    rows = list(zip(spec.names, coefs)) + [("(intercept)", float(model.intercept))]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+def ridge_coefficients(model: RidgeModel, spec: FeatureSpec, spark: SparkSession) -> DataFrame:
+    """Coefficients of the standardized features, and the prediction at their means."""
+    means = np.array([m or 0.0 for m in spec.means])
+    rows = list(zip(spec.names, model.importances().tolist(), strict=True))
+    return spark.createDataFrame([*rows, ("(intercept)", float(model.intercept + model.weights @ means))],
+                                 "feature string, coefficient double")
 
 
 def feature_category(name: Column) -> Column:
@@ -590,9 +529,9 @@ def model_importance(bundle: Bundle, spark: SparkSession) -> DataFrame:
     For trees that is the share in the reduction of error, for ridge the size of
     the standardized coefficient.
     """
-    ridge = bundle.candidate == "ridge"
-    weights = (bundle.model.coefficients if ridge else bundle.model.featureImportances).toArray()
-    rows = sorted(((name, abs(float(w)), float(w) if ridge else None)
+    linear = bundle.candidate == "ridge"
+    weights = bundle.model.importances()
+    rows = sorted(((name, abs(float(w)), float(w) if linear else None)
                    for name, w in zip(bundle.spec.names, weights, strict=True)),
                   key=lambda row: (-row[1], row[0]))
     ranked = spark.createDataFrame(
@@ -606,7 +545,7 @@ def _partner_pairs(base: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each holdout row paired with a seeded random partner, per repeat.
 
     Two seeded hash orders are ranked within each repeat; the row at rank r
-    of the first order takes the values of the row at rank r of the second,
+    of the first order takes the inputs of the row at rank r of the second,
     which is a permutation of the rows built from two joins on rank.
     """
     reps = base.sparkSession.range(repeats).withColumnRenamed("id", "repeat")
@@ -617,109 +556,85 @@ def _partner_pairs(base: DataFrame, repeats: int, seed: int) -> DataFrame:
         h = F.xxhash64(F.lit(s), F.col("repeat"), *[F.col(k) for k in KEY])
         return rank_rows(both.withColumn("_h", h), order, "_pos", group_cols=["repeat"]).drop("_h")
 
-    a = ranked(seed)
-    b = ranked(seed + 1).select("repeat", "_pos", F.col("_x").alias("_partner"))
-    return a.join(b, ["repeat", "_pos"])
-
-
-def used_features(bundle: "Bundle") -> list[int]:
-    """Indices of features the model can respond to.
-
-    A tree model never reads a feature with zero split importance, and a
-    linear model ignores one with a zero coefficient; shuffling such a
-    feature leaves every prediction unchanged, so its importance is exactly 0.
-    """
-    if bundle.candidate == "ridge":
-        weights = bundle.model.coefficients.toArray()
-    else:
-        weights = bundle.model.featureImportances.toArray()
-    return [i for i, w in enumerate(weights) if w != 0.0]
+    partner = ranked(seed + 1).select("repeat", "_pos", *(F.col(c).alias(f"other_{c}") for c in ("numbers", "city", "zip")))
+    return ranked(seed).join(partner, ["repeat", "_pos"])
 
 
-def permutation_importance(bundle: "Bundle", holdout: DataFrame, repeats: int = 10,
+def permutation_importance(model: Model, names: list[str], holdout: DataFrame, repeats: int = 10,
                            seed: int = SEED, top_n: int = 20) -> DataFrame:
     """Mean and deviation of the fall in holdout R^2 when a feature is shuffled.
 
-    R^2 is in the model's log space. Every (feature, repeat) variant of every
-    holdout row is scored in one distributed pass. A linear model's shuffled
-    prediction is its prediction plus coefficient times the change in the
-    feature; other models re-predict the modified feature vector.
+    R^2 is in the model's log space. A task takes a row and its partner and
+    sums the error for every feature taken from the partner, so no variant of a
+    row is ever a row itself. Models look again only at what depends on the
+    feature. A feature without weight changes no prediction: its importance is 0.
     """
     spark = holdout.sparkSession
-    spec, cand = bundle.spec, bundle.candidate
-    scaled = cand == "ridge"
-    base = predict_raw(bundle.model, spec, holdout, cand, "_p0")
-    base = spec.with_vector(base, scaled, "_v").select(
-        *KEY, "label", "_p0", vector_to_array("_v").alias("_x"))
-    used = used_features(bundle)
-    paired = _partner_pairs(base, repeats, seed)
-    feats = spark.createDataFrame([(j,) for j in used], "_j int") if used else \
-        spark.createDataFrame([], "_j int")
-    variants = paired.crossJoin(F.broadcast(feats)).withColumns({
-        "_own": F.element_at("_x", F.col("_j") + 1),
-        "_new": F.element_at("_partner", F.col("_j") + 1),
-    })
-    if cand == "ridge":
-        coefs = F.array(*[F.lit(float(c)) for c in bundle.model.coefficients.toArray()])
-        scored = variants.withColumn(
-            "_p", F.col("_p0") + F.element_at(coefs, F.col("_j") + 1) * (F.col("_new") - F.col("_own")))
-    else:
-        swapped = F.transform("_x", lambda x, i: F.when(i == F.col("_j"), F.col("_new")).otherwise(x))
-        model = bundle.model.copy()
-        model.setFeaturesCol("_vp")
-        model.setPredictionCol("_p")
-        scored = model.transform(variants.withColumn("_vp", array_to_vector(swapped)))
-    stats = base.agg(F.var_pop("label").alias("_var"),
-                     F.avg((F.col("_p0") - F.col("label")) ** 2).alias("_mse0"))
-    per = scored.groupBy("_j", "repeat").agg(
-        F.avg((F.col("_p") - F.col("label")) ** 2).alias("_mse"))
-    falls = per.crossJoin(F.broadcast(stats)).withColumn(
-        "_fall", (F.col("_mse") - F.col("_mse0")) / F.col("_var"))
-    summary = falls.groupBy("_j").agg(F.avg("_fall").alias("importance"),
-                                      F.stddev_pop("_fall").alias("std"))
-    names = spark.createDataFrame([(i, n) for i, n in enumerate(spec.names)],
-                                  "_j int, feature string")
-    full = names.join(summary, "_j", "left").select(
-        "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"),
-        F.coalesce("std", F.lit(0.0)).alias("std"))
-    return full.orderBy(F.desc("importance"), F.asc("feature")).limit(top_n)
+    base = predict_raw(model, holdout, "_p0").select(*KEY, "label", "_p0", *inputs(holdout))
+    used = [k for k, weight in enumerate(model.importances().tolist()) if weight != 0.0]
+    shared = spark.sparkContext.broadcast((type(model), model.to_bytes()))
+
+    def errors(batches):
+        kind, data = shared.value
+        held = kind.from_bytes(data)
+        for batch in batches:
+            repeat, label, fitted = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            own, other = ((np.array(batch.column(k).to_pylist(), float).reshape(len(label), -1),
+                           [batch.column(k + 1).to_pylist(), batch.column(k + 2).to_pylist()]) for k in (3, 6))
+            rounds, at = np.unique(repeat, return_inverse=True)
+            for feature, change in zip(used, held.changes(own, other, used), strict=True):
+                gained = (fitted + change - label) ** 2 - (fitted - label) ** 2
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rounds), feature)), pa.array(rounds),
+                     pa.array(np.bincount(at, gained, len(rounds)))], names=["feature", "repeat", "gained"])
+
+    columns = ["repeat", "label", "_p0", "numbers", "city", "zip", "other_numbers", "other_city", "other_zip"]
+    gained = (_partner_pairs(base, repeats, seed).select(columns)
+              .mapInArrow(errors, "feature long, repeat long, gained double"))
+    stats = base.agg((F.var_pop("label") * F.count("*")).alias("spread"))
+    falls = gained.groupBy("feature", "repeat").agg(F.sum("gained").alias("gained")).crossJoin(
+        F.broadcast(stats)).withColumn("fall", F.try_divide("gained", "spread"))
+    summary = falls.groupBy("feature").agg(F.avg("fall").alias("importance"), F.stddev_pop("fall").alias("std"))
+    named = spark.createDataFrame(list(enumerate(names)), "position long, name string")
+    return (named.join(summary, F.col("position") == F.col("feature"), "left")
+            .select(F.col("name").alias("feature"), F.coalesce("importance", F.lit(0.0)).alias("importance"),
+                    F.coalesce("std", F.lit(0.0)).alias("std"))
+            .orderBy(F.desc("importance"), "feature").limit(top_n))
 
 
 def learning_curve(train: DataFrame, candidate: str, settings: ModelSettings = ModelSettings(),
                    n_folds: int = N_FOLDS, sizes: int = 8, seed: int = SEED) -> DataFrame:
     """Training and validation log RMSE as the training subset grows.
 
-    Subsets are nested: the first k rows of the other folds in a seeded
-    hash order.
+    Rows are in a seeded order and dealt to the folds in turn. A subset is
+    the beginning of that order without the fold that is held out, so subsets are
+    nested. The models of all folds and sizes are fitted together.
     """
     spark = train.sparkSession
-    folded = assign_folds(train, n_folds, seed, salt="curve-folds").withColumn(
-        "_h", key_hash(seed, "curve-order"))
+    hashed = train.withColumn("_h", key_hash(seed, "curve-folds"))
+    ranked = materialize(rank_rows(hashed, [F.col("_h").asc(), F.col("source_path").asc(),
+                                            F.col("line_no").asc()], "_r"), "curve-rows")
+    total = ranked.count()
     fractions = [0.1 + i * (0.9 / (sizes - 1)) for i in range(sizes)]
-    ordered = {}
-    for k in range(n_folds):
-        others = folded.filter(F.col("fold") != k)
-        ordered[k] = rank_rows(others, [F.col("_h").asc(), F.col("source_path").asc(),
-                                        F.col("line_no").asc()], "_r")
-    counts = {k: ordered[k].count() for k in range(n_folds)}
-    jobs = [(k, f) for k in range(n_folds) for f in fractions]
-
-    def run(job):
-        k, frac = job
-        limit = max(int(math.floor(frac * counts[k] + 1e-9)), 2)
-        sub = ordered[k].filter(F.col("_r") <= limit)
-        spec = feature_spec(sub)
-        model = fit_candidate(candidate, sub, spec, False, settings)
-        tr = rmse_log(predict_raw(model, spec, sub, candidate)).first()
-        va = rmse_log(predict_raw(model, spec, folded.filter(F.col("fold") == k),
-                                  candidate)).first()
-        return (float(frac), k, float(tr["n"]), tr["rmse"], va["rmse"])
-
-    with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    per = spark.createDataFrame(results, "size_fraction double, fold int, train_rows double, "
-                                         "train_rmse double, val_rmse double")
-    return per.groupBy("size_fraction").agg(
+    ranked = ranked.withColumns({
+        "fold": ((F.col("_r") - 1) % n_folds).cast("int"),
+        "size": sum(((F.col("_r") > math.floor(f * total + 1e-9)).cast("int") for f in fractions), F.lit(0))})
+    fits = [(k, s) for k in range(n_folds) for s in range(sizes)]
+    trains = lambda k, s: (F.col("fold") != k) & (F.col("size") <= s)
+    members = F.array_compact(F.array(*(F.when(trains(k, s), F.lit(i)) for i, (k, s) in enumerate(fits))))
+    models = fit_models(candidate, training_rows(ranked, members), settings)
+    tests = F.array_compact(F.array(*(F.when(F.col("fold") == k, F.lit(i)) for i, (k, _) in enumerate(fits))))
+    cases = ranked.select("label", *inputs(ranked), F.explode(F.concat(
+        F.transform(members, lambda i: F.struct(i.alias("fit"), F.lit(True).alias("trains"))),
+        F.transform(tests, lambda i: F.struct(i.alias("fit"), F.lit(False).alias("trains"))))).alias("case"))
+    error = prediction(spark, models)(F.col("case.fit"), "numbers", "city", "zip") - F.col("label")
+    scored = cases.select("case.*", (error * error).alias("squared"))
+    per = scored.groupBy("fit").agg(
+        F.count_if("trains").cast("double").alias("train_rows"),
+        F.sqrt(F.avg(F.when(F.col("trains"), F.col("squared")))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(~F.col("trains"), F.col("squared")))).alias("val_rmse"))
+    fraction = F.element_at(F.array(*map(F.lit, fractions)), (F.col("fit") % sizes + 1).cast("int"))
+    return per.groupBy(fraction.alias("size_fraction")).agg(
         F.avg("train_rows").alias("train_rows"), F.avg("train_rmse").alias("train_rmse_mean"),
         F.stddev_pop("train_rmse").alias("train_rmse_std"),
         F.avg("val_rmse").alias("val_rmse_mean"), F.stddev_pop("val_rmse").alias("val_rmse_std"))

@@ -25,7 +25,7 @@ from valuora.operators import scoring
 from valuora.plans import regional
 from valuora.plans.prepared import prepared
 from valuora.plans.valuation import population
-from valuora.session import checkpoint_dir, has_scratch_checkpoint, input_signature, stage
+from valuora.session import checkpoint_dir, has_scratch_checkpoint, stage
 from valuora.sources.tables import read_table
 
 KEY = ops.KEY
@@ -61,9 +61,8 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted ridge coefficients on standardized features, with intercept."""
     rows = training_frame(spark, data_dir)
-    spec = ops.feature_spec(rows)
-    model = ops.fit_candidate("ridge", rows, spec, True, SETTINGS)
-    return ops.ridge_coefficients(model, spec, spark)
+    model = ops.fit_candidate("ridge", rows, True, SETTINGS)
+    return ops.ridge_coefficients(model, ops.feature_spec(rows), spark)
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +78,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold comparison of ridge, forest and boosted candidates."""
     part = training_frame(spark, data_dir).filter(~F.col("is_holdout"))
-    scores = f"{default_model_dir(spark, data_dir)}-scores-{input_signature(spark, data_dir)[:16]}"
-    return stage(spark, data_dir, "cross_validation",
-                 lambda: ops.cross_validate(part, settings=SETTINGS, scores_dir=scores))
+    return stage(spark, data_dir, "cross_validation", lambda: ops.cross_validate(part, settings=SETTINGS))
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -122,24 +119,20 @@ def bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None,
     return loaded
 
 
-def bundle_path(spark: SparkSession, data_dir: str) -> str:
-    return default_model_dir(spark, data_dir)
-
-
 def train_valuation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata of the trained, calibrated and saved valuation model."""
     return ops.metadata_frame(spark, bundle(spark, data_dir).metadata)
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    bundle(spark, data_dir)
-    return spark.read.parquet(os.path.join(bundle_path(spark, data_dir), "calibration"))
+    """The saved model's calibration factors."""
+    return bundle(spark, data_dir).table(spark, "calibration")
 
 
 def predict(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Calibrated predictions of the saved bundle for prepared-style rows."""
     b = bundle(spark, data_dir)
-    raw = ops.predict_raw(b.model, b.spec, ops.model_rows(rows), b.candidate)
+    raw = ops.predict_raw(b.model, ops.model_rows(rows))
     return ops.apply_calibration(raw, calibration(spark, data_dir), b.metadata["smearing"])
 
 
@@ -176,10 +169,10 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     n_test = int(round(0.2 * n))
     fit_rows = ranked.filter(F.col("_r") > n_test).withColumn("dollars", F.col("price"))
     test_rows = ranked.filter(F.col("_r") <= n_test)
-    spec = ops.feature_spec(fit_rows)
+    data = ops.training_rows(fit_rows, label="dollars")
+
     def run(cand):
-        model = ops.fit_candidate(cand, fit_rows, spec, False, SETTINGS, label_col="dollars")
-        pred = ops.predict_raw(model, spec, test_rows, cand, "pred")
+        pred = ops.predict_raw(ops.fit_models(cand, data, SETTINGS)[0], test_rows, "pred")
         m = ops.dollar_metrics(pred, predicted="pred").first()
         return (cand, m["rmse"], m["mae"], m["r2"], m["mape"])
 
@@ -206,13 +199,10 @@ def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15) -> D
         ops.feature_label(F.col("feature")).alias("label"))
 
 
-def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_frame(spark, data_dir).filter(F.col("is_holdout"))
-
-
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fall in holdout R^2 when each feature of the saved model is shuffled."""
-    return ops.permutation_importance(bundle(spark, data_dir), holdout_rows(spark, data_dir))
+    """Fall in R^2 on the saved holdout rows when each feature of the saved model is shuffled."""
+    saved = bundle(spark, data_dir)
+    return ops.permutation_importance(saved.model, saved.spec.names, saved.table(spark, "holdout"))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,10 +213,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved holdout rows predicted by the reloaded bundle, in dollars."""
-    path = bundle_path(spark, data_dir)
-    bundle(spark, data_dir)
-    keys = spark.read.parquet(os.path.join(path, "holdout")).select(*KEY)
-    rows = prepared(spark, data_dir).join(keys, KEY, "left_semi")
+    rows = bundle(spark, data_dir).table(spark, "holdout").drop("raw_prediction")
     return predict(spark, data_dir, rows).withColumnRenamed("predicted_price", "pred")
 
 

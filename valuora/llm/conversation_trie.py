@@ -113,7 +113,7 @@ def beginnings(turns: DataFrame) -> DataFrame:
     # Per range: its first conversation, what came before of it, and the conversation that follows.
     joints: dict[int, tuple[int, tuple[int, int, int], int | None]] = {}
     conv, state = None, (0, 0, 0)
-    for row, following in zip(ends, [*ends[1:], None], strict=True):
+    for row, following in zip(ends, [*ends[1:], None]):
         start = state if row.first == conv else (0, 0, 0)
         joints[row.shard] = row.first, start, following and following.first
         conv, state = row.last.conv, row.last[1:]

@@ -50,11 +50,12 @@ def test_search_responses(spark):
            "PAST SALE,,,,Ashby,\n")
     found = search_response_lines(spark.createDataFrame(
         [("new", "Tamsin", True, new), ("old", "Tamsin", False, f"x\n{OLD_HEADER}\nM1,100\n"),
+         ("own", "Tamsin", False, "MLS#,PRICE,CITY\nM2,200,6tun5v Ashby\n"),
          ("none", "Tamsin", False, "no listings"), ("null", "Tamsin", False, None)],
         "source_path string, city string, sold boolean, body string")).collect()
     assert sorted((r.source_path, r.city, r.sold, r.state or "", r.price) for r in found) == [
         ("new", "Ashby", True, " id ", None), ("new", "Tamsin", True, "ID", None),
-        ("old", "Tamsin", False, "", "100")]
+        ("old", "Tamsin", False, "", "100"), ("own", "Tamsin", False, "", "200")]
 
 
 def test_city_files_hold_the_snapshot(spark, tmp_path):

@@ -1,10 +1,10 @@
 """Statistical column helpers shared by the jobs.
 
-Quantiles are exact and linearly interpolated by default (Spark's
-``percentile``), which keeps one value-to-count map per group: compact when
-values repeat (prices, room counts), but proportional to the number of
-distinct values. Every helper takes ``accuracy`` to switch to the bounded
-``percentile_approx`` sketch for very large inputs.
+Quantiles are exact and linearly interpolated. ``quantile`` is Spark's
+``percentile``, which keeps one value-to-count map per group: right for values
+that repeat (prices, room counts) or small groups. ``summary`` finds the same
+numbers in groups of any size. Every helper takes ``accuracy`` to switch to the
+bounded ``percentile_approx`` sketch.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+#: Ranks per group that the sketch tells apart when it brackets a quantile.
+BRACKET_ACCURACY = 10_000
 
 
 def quantile(col: str | Column, p: float, accuracy: int | None = None) -> Column:
@@ -32,6 +36,64 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], names: Se
     return df.agg(*aggs)
 
 
+def summary(df: DataFrame, aggs: Sequence[Column], quantiles: dict[str, tuple[str | Column, float]],
+            group_cols: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
+    """One row (per group) with ``aggs`` and exact interpolated ``quantiles``: name -> (value, share).
+
+    A sketch first brackets each quantile between two values that are close in
+    rank. A second pass counts what is below and groups what is inside by value,
+    and the exact value is picked there by its rank. No task thus holds more than a
+    small share of a group's distinct values. NULLs are skipped; a group without
+    values has NULL quantiles.
+    """
+    groups = list(group_cols)
+    values = {name: F.col(c) if isinstance(c, str) else c for name, (c, _) in quantiles.items()}
+    if accuracy is not None:
+        return df.groupBy(*groups).agg(*aggs, *(quantile(values[name], share, accuracy).alias(name)
+                                                for name, (_, share) in quantiles.items()))
+
+    def bracket(value: Column, share: float) -> Column:
+        # Wide enough for several ranks on both sides: all of a small group, 1% of a middling one.
+        margins, n = (1.0, 0.01, 5 / BRACKET_ACCURACY), F.count(value)
+        ends = F.percentile_approx(value.cast("double"), F.array(*(
+            F.lit(min(max(share + side * m, 0.0), 1.0)) for m in margins for side in (-1, 1))), F.lit(BRACKET_ACCURACY))
+        widths = [F.slice(ends, 2 * k + 1, 2) for k in range(3)]
+        return F.struct(((n - 1) * share).alias("rank"), F.when(n < 1_000, widths[0]).when(
+            n < 100_000, widths[1]).otherwise(widths[2]).alias("ends"))
+
+    brackets = {f"_in_{name}": bracket(values[name], share) for name, (_, share) in quantiles.items()}
+    first = df.groupBy(*groups).agg(*aggs, *(column.alias(name) for name, column in brackets.items()))
+    keys = [f"_key_{g}" for g in groups]
+    bounds = first.select(*(F.col(g).alias(k) for g, k in zip(groups, keys)), *brackets)
+    rows = df.select(*groups, *(values[name].cast("double").alias(f"_of_{name}") for name in quantiles))
+    matched = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
+    near = rows.join(bounds, matched) if groups else rows.crossJoin(F.broadcast(bounds))
+
+    def placed(at: int, name: str) -> Column:
+        value, inside = F.col(f"_of_{name}"), F.col(f"_in_{name}")
+        return F.when(value <= inside["ends"][1], F.struct(
+            F.lit(at).alias("at"), inside["rank"].alias("rank"),
+            F.when(value >= inside["ends"][0], value).alias("value")))
+
+    counted = near.select(*groups, F.explode(F.array_compact(F.array(
+        *(placed(at, name) for at, name in enumerate(quantiles))))).alias("_cell")).groupBy(
+        *groups, "_cell.at", "_cell.rank", "_cell.value").agg(F.count(F.lit(1)).alias("_n"))
+    up_to = F.sum("_n").over(Window.partitionBy(*groups, "at").orderBy(F.asc_nulls_first("value")))
+    low, high = F.floor("rank"), F.ceil("rank")
+    at_rank = lambda r: F.min_by("value", F.when(F.col("_up_to") > r, F.col("_up_to")))
+    picked = (counted.withColumn("_up_to", up_to).groupBy(*groups, "at", "rank")
+              .agg(at_rank(low).alias("_low"), at_rank(high).alias("_high")))
+    # Values below the bracket are NULL here, so a rank outside it can't pass unseen.
+    exact = F.when(F.col("_low").isNull() | F.col("_high").isNull(), F.raise_error(
+        F.lit("a quantile lies outside its bracket")).cast("double")).when(
+        F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        (high - F.col("rank")) * F.col("_low") + (F.col("rank") - low) * F.col("_high"))
+    found = picked.withColumn("_exact", exact).groupBy(*(F.col(g).alias(k) for g, k in zip(groups, keys))).agg(
+        *(F.max(F.when(F.col("at") == at, F.col("_exact"))).alias(name) for at, name in enumerate(quantiles)))
+    first = first.drop(*brackets)
+    return (first.join(F.broadcast(found), matched, "left") if groups else first.crossJoin(F.broadcast(found))).drop(*keys)
+
+
 def clip(x: Column, lo: float, hi: float) -> Column:
     """x held to [lo, hi]; NULL stays NULL (``greatest`` alone would invent lo)."""
     return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))

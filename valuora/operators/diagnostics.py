@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuora.functions.stats import finite, normal_quantile, quantile
+from valuora.functions.stats import finite, normal_quantile, summary
 from valuora.operators.ranking import rank_rows
 
 TREND_BINS = 16
@@ -27,15 +27,13 @@ def with_residuals(rows: DataFrame, pred_col: str = "pred") -> DataFrame:
 
 
 def residual_summary(res: DataFrame) -> DataFrame:
-    return res.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("residual").alias("mean_residual"),
-        quantile("residual", 0.5).alias("median_residual"),
-        quantile(F.abs("residual"), 0.5).alias("median_abs_residual"),
-        F.avg("pct_error").alias("mean_pct_error"),
-        quantile("pct_error", 0.5).alias("median_pct_error"),
-        quantile(F.abs("pct_error"), 0.5).alias("median_abs_pct_error"),
-    )
+    means = [F.count(F.lit(1)).alias("n"), F.avg("residual").alias("mean_residual"),
+             F.avg("pct_error").alias("mean_pct_error")]
+    medians = {"median_residual": ("residual", 0.5), "median_abs_residual": (F.abs("residual"), 0.5),
+               "median_pct_error": ("pct_error", 0.5), "median_abs_pct_error": (F.abs("pct_error"), 0.5)}
+    return summary(res, means, medians).select(
+        "n", "mean_residual", "median_residual", "median_abs_residual",
+        "mean_pct_error", "median_pct_error", "median_abs_pct_error")
 
 
 def regression_metrics(res: DataFrame) -> DataFrame:
@@ -62,8 +60,9 @@ def residual_trend(res: DataFrame) -> DataFrame:
     """
     probs = [(TREND_LOW + i * (TREND_HIGH - TREND_LOW) / TREND_BINS) / 100.0
              for i in range(TREND_BINS + 1)]
-    edges = res.agg(F.array_sort(F.array_distinct(
-        F.percentile(F.col("pred"), F.array(*[F.lit(p) for p in probs])))).alias("_e"))
+    cuts = {f"_{i}": ("pred", p) for i, p in enumerate(probs)}
+    edges = summary(res, [F.count(F.lit(1)).alias("n")], cuts).select(
+        F.array_sort(F.array_distinct(F.array(*cuts))).alias("_e"))
     bins = edges.select(F.filter(
         F.transform(F.when(F.size("_e") > 1, F.sequence(F.lit(1), F.size("_e") - 1)),
                     lambda k: F.struct(k.alias("bin"), F.element_at("_e", k).alias("lo"),
@@ -84,9 +83,9 @@ def residual_trend(res: DataFrame) -> DataFrame:
 def tier_accuracy(res: DataFrame) -> DataFrame:
     """Accuracy per quintile of actual price; an edge value goes to the lower tier."""
     probs = [i / TIERS for i in range(1, TIERS)]
-    edges = res.agg(
-        F.percentile(F.col("price"), F.array(*[F.lit(p) for p in probs])).alias("_inner"),
-        F.min("price").alias("_min"), F.max("price").alias("_max"))
+    cuts = {f"_{i}": ("price", p) for i, p in enumerate(probs)}
+    edges = summary(res, [F.min("price").alias("_min"), F.max("price").alias("_max")], cuts).withColumn(
+        "_inner", F.array(*cuts))
     bounds = edges.select(
         "_inner",
         F.concat(F.array(F.col("_min")), F.col("_inner"), F.array(F.col("_max"))).alias("_all"))
@@ -114,27 +113,24 @@ def spatial_residuals(res: DataFrame, min_points: int = 10) -> DataFrame:
     """Residuals at usable coordinates, with the p90 of their size."""
     kept = res.filter(finite(F.col("latitude")) & finite(F.col("longitude"))
                       & (F.col("latitude") != 0) & (F.col("longitude") != 0))
-    stats = kept.agg(F.count(F.lit(1)).alias("_n"),
-                     quantile(F.abs("residual"), 0.9).alias("p90_abs"))
+    stats = summary(kept, [F.count(F.lit(1)).alias("_n")], {"p90_abs": (F.abs("residual"), 0.9)})
     return (kept.crossJoin(F.broadcast(stats)).filter(F.col("_n") >= min_points)
             .select("source_path", "line_no", "latitude", "longitude", "residual", "p90_abs"))
 
 
 def city_bias(res: DataFrame, min_rows: int = 3) -> DataFrame:
-    return (res.filter(F.col("city").isNotNull()).groupBy("city")
-            .agg(F.count(F.lit(1)).alias("n"), quantile("price", 0.5).alias("median_actual"),
-                 quantile("pred", 0.5).alias("median_predicted"))
-            .filter(F.col("n") >= min_rows))
+    return summary(res.filter(F.col("city").isNotNull()), [F.count(F.lit(1)).alias("n")],
+                   {"median_actual": ("price", 0.5), "median_predicted": ("pred", 0.5)}, ["city"]).filter(
+        F.col("n") >= min_rows)
 
 
 def box_stats(rows: DataFrame, value_col: str, group_col: str = "city",
               min_rows: int = 1, spread: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (last values inside 1.5 IQR) and outlier counts per group."""
     grouped = rows.filter(F.col(group_col).isNotNull() & F.col(value_col).isNotNull())
-    q = (grouped.groupBy(group_col)
-         .agg(F.count(F.lit(1)).alias("n"), quantile(value_col, 0.25).alias("q1"),
-              quantile(value_col, 0.5).alias("median"), quantile(value_col, 0.75).alias("q3"))
-         .filter(F.col("n") >= min_rows))
+    q = summary(grouped, [F.count(F.lit(1)).alias("n")], {
+        "q1": (value_col, 0.25), "median": (value_col, 0.5), "q3": (value_col, 0.75)}, [group_col]).filter(
+        F.col("n") >= min_rows)
     fences = q.withColumns({"_lo": F.col("q1") - spread * (F.col("q3") - F.col("q1")),
                             "_hi": F.col("q3") + spread * (F.col("q3") - F.col("q1"))})
     x = F.col(value_col)
@@ -180,11 +176,10 @@ def calibration_factors(rows: DataFrame, min_city_rows: int = 5,
     """Median actual/predicted overall and per city (cities with enough rows)."""
     with_ratio = rows.filter(F.col("pred").isNotNull()).withColumn(
         "_ratio", F.col("price") / F.col("pred"))
-    overall = with_ratio.agg(quantile("_ratio", 0.5).alias("factor"),
-                             F.count(F.lit(1)).alias("n")).select(
+    rows_and_median = [F.count(F.lit(1)).alias("n")], {"factor": ("_ratio", 0.5)}
+    overall = summary(with_ratio, *rows_and_median).select(
         F.lit("overall").alias("level"), F.lit(None).cast("string").alias("city"), "factor", "n")
-    cities = (with_ratio.filter(F.col("city").isNotNull()).groupBy("city")
-              .agg(quantile("_ratio", 0.5).alias("factor"), F.count(F.lit(1)).alias("n"))
+    cities = (summary(with_ratio.filter(F.col("city").isNotNull()), *rows_and_median, ["city"])
               .filter(F.col("n") >= min_city_rows)
               .select(F.lit("city").alias("level"), "city", "factor", "n"))
     both = overall.unionByName(cities)

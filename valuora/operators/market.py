@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from valuora.functions.stats import quantile
+from valuora.functions.stats import quantile, summary
 
 PROFILE_COLUMNS = ("price", "beds", "baths", "sqft", "lot_sqft", "year_built",
                    "days_on_market", "hoa_monthly")
@@ -25,13 +25,11 @@ def price_per_sqft() -> Column:
     return F.when(F.col("sqft") > 0, F.col("price") / F.col("sqft"))
 
 
-def _profile_aggs(col: str) -> list[Column]:
+def _profile(rows: DataFrame, col: str, group: str) -> DataFrame:
     c = F.col(col).cast("double")
-    return [
-        F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
-        F.min(c).alias("min"), quantile(c, 0.25).alias("q1"), quantile(c, 0.5).alias("median"),
-        quantile(c, 0.75).alias("q3"), F.max(c).alias("max"),
-    ]
+    return summary(rows, [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
+                          F.min(c).alias("min"), F.max(c).alias("max")],
+                   {"q1": (c, 0.25), "median": (c, 0.5), "q3": (c, 0.75)}, [group])
 
 
 def column_profile(prepared: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
@@ -39,10 +37,9 @@ def column_profile(prepared: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
     long = prepared.select("city", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
         for c in columns])).alias("_kv")).select("city", "_kv.column_name", "_kv.v")
-    overall = long.groupBy("column_name").agg(*_profile_aggs("v")).withColumn(
-        "city", F.lit(None).cast("string"))
-    by_city = (prepared.filter(F.col("city").isNotNull()).groupBy("city")
-               .agg(*_profile_aggs("price")).withColumn("column_name", F.lit("price")))
+    overall = _profile(long, "v", "column_name").withColumn("city", F.lit(None).cast("string"))
+    by_city = _profile(prepared.filter(F.col("city").isNotNull()), "price", "city").withColumn(
+        "column_name", F.lit("price"))
     cols = ["column_name", "city", "count", "mean", "stddev", "min", "q1", "median", "q3", "max"]
     return overall.select(*cols).unionByName(by_city.select(*cols))
 
@@ -58,31 +55,24 @@ def market_overview(prepared: DataFrame) -> DataFrame:
     """Counts and medians overall and per city."""
     base = prepared.withColumn("_ppsf", price_per_sqft())
 
-    def aggs(with_rooms: bool) -> list[Column]:
-        out = [F.count(F.lit(1)).alias("n"), quantile("price", 0.5).alias("median_price"),
-               quantile("_ppsf", 0.5).alias("median_price_per_sqft"),
-               quantile("sqft", 0.5).alias("median_sqft"),
-               quantile("days_on_market", 0.5).alias("median_days_on_market")]
-        extra = ("beds", "baths", "year_built")
-        if with_rooms:
-            out += [quantile(c, 0.5).alias(f"median_{c}") for c in extra]
-        else:
-            out += [F.lit(None).cast("double").alias(f"median_{c}") for c in extra]
-        return out
-
-    overall = base.agg(*aggs(False)).select(F.lit("overall").alias("level"),
-                                            F.lit(None).cast("string").alias("city"), "*")
-    by_city = (base.filter(F.col("city").isNotNull()).groupBy("city").agg(*aggs(True))
-               .select(F.lit("city").alias("level"), "*"))
+    medians = {"median_price": ("price", 0.5), "median_price_per_sqft": ("_ppsf", 0.5),
+               "median_sqft": ("sqft", 0.5), "median_days_on_market": ("days_on_market", 0.5)}
+    rooms = {f"median_{c}": (c, 0.5) for c in ("beds", "baths", "year_built")}
+    count = [F.count(F.lit(1)).alias("n")]
+    overall = summary(base, count, medians).select(
+        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("city"), "n", *medians,
+        *(F.lit(None).cast("double").alias(c) for c in rooms))
+    by_city = summary(base.filter(F.col("city").isNotNull()), count, medians | rooms, ["city"]).select(
+        F.lit("city").alias("level"), "city", "n", *medians, *rooms)
     return overall.unionByName(by_city)
 
 
 def price_per_sqft_by_city(prepared: DataFrame) -> DataFrame:
     """Cities ranked by median price per square foot."""
-    per_city = (prepared.filter(F.col("city").isNotNull()).withColumn("_ppsf", price_per_sqft())
-                .filter(F.col("_ppsf").isNotNull()).groupBy("city")
-                .agg(quantile("_ppsf", 0.5).alias("median_ppsf"),
-                     F.avg("_ppsf").alias("mean_ppsf"), F.count(F.lit(1)).alias("n")))
+    rated = prepared.filter(F.col("city").isNotNull()).withColumn("_ppsf", price_per_sqft()).filter(
+        F.col("_ppsf").isNotNull())
+    per_city = summary(rated, [F.avg("_ppsf").alias("mean_ppsf"), F.count(F.lit(1)).alias("n")],
+                       {"median_ppsf": ("_ppsf", 0.5)}, ["city"])
     # One row per city: the window ranks a small, already aggregated table.
     order = Window.orderBy(F.desc("median_ppsf"), F.asc("city"))
     return per_city.withColumn("rank", F.row_number().over(order).cast("int")).select(

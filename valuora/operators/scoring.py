@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from valuora.functions.stats import clip, finite, minmax_norm, quantile
+from valuora.functions.stats import clip, finite, minmax_norm, quantile, summary
 from valuora.operators.ranking import rank_rows
 
 MIN_RATIOS_FOR_NORMALIZATION = 10
@@ -36,7 +36,7 @@ def market_normalize(pop: DataFrame, pred_col: str = "pred",
     ratio = F.when(
         (F.col("price") > 0) & (F.col(pred_col) > 0) & finite(F.col("price"))
         & finite(F.col(pred_col)), F.col("price") / F.col(pred_col))
-    stats = pop.agg(F.count(ratio).alias("_nr"), quantile(ratio, 0.5, accuracy).alias("_mr"))
+    stats = summary(pop, [F.count(ratio).alias("_nr")], {"_mr": (ratio, 0.5)}, accuracy=accuracy)
     factor = F.when(F.col("_nr") >= MIN_RATIOS_FOR_NORMALIZATION, F.col("_mr")).otherwise(1.0)
     return (pop.crossJoin(F.broadcast(stats))
             .withColumn(out_col, F.col(pred_col) * factor).drop("_nr", "_mr"))
@@ -156,27 +156,23 @@ def ranked_listings(scored: DataFrame) -> DataFrame:
 
 def score_summary(scored: DataFrame) -> DataFrame:
     n_below = F.count_if(F.col("value_score") > 0)
-    return scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        quantile("predicted_price", 0.5).alias("median_predicted"),
-        quantile("price", 0.5).alias("median_price"),
-        quantile("pct_below_market", 0.5).alias("median_pct_below"),
-        n_below.alias("n_below"),
+    return summary(scored, [
+        F.count(F.lit(1)).alias("n"), n_below.alias("n_below"),
         F.try_divide(n_below.cast("double"), F.count(F.lit(1)).cast("double")).alias("share_below"),
         F.count_if(F.col("value_score") >= 0.05).alias("n_ge_5"),
         F.count_if(F.col("value_score") >= 0.10).alias("n_ge_10"),
-    )
+    ], {"median_predicted": ("predicted_price", 0.5), "median_price": ("price", 0.5),
+        "median_pct_below": ("pct_below_market", 0.5)}).select(
+        "n", "median_predicted", "median_price", "median_pct_below", "n_below", "share_below", "n_ge_5", "n_ge_10")
 
 
 def deal_kpis(matches: DataFrame, deals: DataFrame, likely_keys: DataFrame) -> DataFrame:
     """Headline numbers over the buyer's matches and the published deals."""
     likely = matches.join(likely_keys, ["source_path", "line_no"], "left_semi")
-    m = matches.agg(
+    m = summary(matches, [
         F.count(F.lit(1)).alias("matches"),
-        quantile("price", 0.5).alias("median_price"),
-        quantile("pct_below_market", 0.5).alias("median_pct_below"),
         F.array_join(F.array_sort(F.collect_set("city")), ", ").alias("cities"),
-    )
+    ], {"median_price": ("price", 0.5), "median_pct_below": ("pct_below_market", 0.5)})
     d = deals.agg(
         F.count(F.lit(1)).alias("deals"),
         F.avg("pct_below_market").alias("mean_discount_pct"),

@@ -125,7 +125,8 @@ def search_response_lines(responses: DataFrame, home_state: str = "ID") -> DataF
     ``responses`` has source_path, the requested city, whether sold homes were
     asked for, and the body. Text before the header is ignored; a body that is
     null or has no header gives no lines. In the ``SALE TYPE`` layout, lines
-    without a sale type, disclaimers and homes in other states go.
+    without a sale type, disclaimers and homes in other states go, and a line
+    names its own city. Other lines take the requested one.
     """
     def parse(path: str, city: str, sold: bool, body: str | None) -> Iterator[dict]:
         header = RESPONSE_HEADER.search(body or "")
@@ -133,11 +134,12 @@ def search_response_lines(responses: DataFrame, home_state: str = "ID") -> DataF
             return
         columns, lines = csv_lines(body[header.start():])
         for line in lines:
+            own_city = None
             if columns[0] == "sale_type":
-                kind, state = line.get("sale_type") or "", line.get("state") or ""
+                own_city, kind, state = line.get("city"), line.get("sale_type") or "", line.get("state") or ""
                 if not kind or kind.startswith("In accordance") or state.strip().upper() != home_state:
                     continue
-            yield line | {"source_path": path, "city": line.get("city") or city, "sold": sold}
+            yield line | {"source_path": path, "city": own_city or city, "sold": sold}
 
     return responses.select("source_path", "city", "sold", "body").mapInPandas(
         _parsed(lambda *row: ({c: line.get(c) for c in RESPONSE_COLUMNS} for line in parse(*row)),

@@ -247,11 +247,15 @@ def inputs(df: DataFrame) -> list[Column]:
 
 @dataclass
 class TrainingRows:
-    """Rows of several overlapping fits: ``fits`` lists the fits that a row takes part in."""
+    """Rows of several overlapping fits: ``fits`` lists the fits that a row takes part in.
+
+    With ``mean_weight_one``, each ridge fit scales its weights to a mean of 1.
+    """
 
     rows: DataFrame
     places: list[list[str]]
     fills: dict[int, np.ndarray]
+    mean_weight_one: bool = False
 
     def each(self) -> DataFrame:
         """One row per row and fit."""
@@ -285,20 +289,26 @@ def fit_models(candidate: str, data: TrainingRows, settings: ModelSettings = Mod
     label_centre = data.rows.agg(F.avg("label")).first()[0]
     cells = data.rows.withColumn("cell", F.array_join("fits", ","))
 
-    def solved(rows: DataFrame, scales: dict[int, np.ndarray]) -> dict[int, RidgeModel]:
-        by_cell = ridge.sums_by_cell(rows, data.places, centre, label_centre)
-        models = {}
-        for fit, fill in data.fills.items():
-            first, *others = [sums for cell, sums in by_cell.items() if str(fit) in cell.split(",")]
-            models[fit] = ridge.solve(sum(others, first), data.places, centre, label_centre, fill,
-                                      settings.ridge_alpha, scales.get(fit))
-        return models
+    def sums(rows: DataFrame) -> dict[int, ridge.Sums]:
+        of_fit: dict[int, ridge.Sums] = {}
+        for cell, part in ridge.sums_by_cell(rows, data.places, centre, label_centre).items():
+            for fit in map(int, filter(None, cell.split(","))):
+                of_fit[fit] = of_fit[fit] + part if fit in of_fit else part
+        return of_fit
+
+    def solved(of_fit: dict[int, ridge.Sums], scales: dict[int, np.ndarray]) -> dict[int, RidgeModel]:
+        return {fit: ridge.solve(part, data.places, centre, label_centre, data.fills[fit],
+                                 settings.ridge_alpha, scales.get(fit)) for fit, part in of_fit.items()}
 
     # Features are standardized without weights.
-    plain = solved(cells.withColumn("weight", F.lit(1.0)), {})
+    counted = sums(cells.withColumn("weight", F.lit(1.0)))
+    plain = solved(counted, {})
     if data.rows.where("weight <> 1").isEmpty():
         return plain
-    return solved(cells, {fit: model.scales for fit, model in plain.items()})
+    weighted = sums(cells)
+    if data.mean_weight_one:
+        weighted = {fit: part.times(counted[fit].total / part.total) for fit, part in weighted.items()}
+    return solved(weighted, {fit: model.scales for fit, model in plain.items()})
 
 
 def fit_candidate(candidate: str, rows: DataFrame, weighted: bool,

@@ -23,13 +23,25 @@ from pyspark.sql import DataFrame
 
 @dataclass
 class Sums:
-    """Weighted products: of dense inputs with each other, and of ZIP codes with those."""
+    """Weighted products: of dense inputs with each other, and of ZIP codes with those.
+
+    ``one`` is the place of the dense input that is always 1.
+    """
 
     dense: np.ndarray
     zips: np.ndarray
+    one: int
 
     def __add__(self, other: "Sums") -> "Sums":
-        return Sums(self.dense + other.dense, self.zips + other.zips)
+        return Sums(self.dense + other.dense, self.zips + other.zips, self.one)
+
+    @property
+    def total(self) -> float:
+        """The sum of weights."""
+        return float(self.dense[self.one, self.one])
+
+    def times(self, factor: float) -> "Sums":
+        return Sums(self.dense * factor, self.zips * factor, self.one)
 
 
 def _codes(names: list[str | None], known: list[str]) -> np.ndarray:
@@ -65,7 +77,7 @@ def sums_by_cell(rows: DataFrame, places: list[list[str]], centre: np.ndarray,
                 part = cells == name
                 by_zip = np.zeros((len(zips) + 1, dense.shape[1]))
                 np.add.at(by_zip, of_zip[part], weighted[part])  # unknown codes fall in the last row
-                sums = Sums(weighted[part].T @ dense[part], by_zip[:-1])
+                sums = Sums(weighted[part].T @ dense[part], by_zip[:-1], 2 * p)
                 held[name] = held[name] + sums if name in held else sums
         for name, sums in held.items():
             yield pa.RecordBatch.from_arrays(
@@ -80,7 +92,7 @@ def sums_by_cell(rows: DataFrame, places: list[list[str]], centre: np.ndarray,
     parts = (rows.select("cell", "numbers", "city", "zip", "label", "weight")
              .mapInArrow(add, "cell string, dense binary, zips binary"))
     return parts.rdd.map(lambda row: {row.cell: Sums(
-        np.frombuffer(row.dense).reshape(width, width), np.frombuffer(row.zips).reshape(-1, width))}).treeReduce(merged)
+        np.frombuffer(row.dense).reshape(width, width), np.frombuffer(row.zips).reshape(-1, width), 2 * p)}).treeReduce(merged)
 
 
 @dataclass
@@ -140,7 +152,7 @@ def solve(sums: Sums, places: list[list[str]], centre: np.ndarray, label_centre:
     ``scales`` are the features' deviations, by default those of the summed rows.
     """
     p, n_cities = len(centre), len(places[0])
-    one, label = 2 * p, 2 * p + 1
+    one, label = sums.one, sums.one + 1
     size = sums.dense.shape[0]
     total = sums.dense[one, one]
     inputs = np.zeros((size, p + n_cities))  # each number with its missing values filled, each city

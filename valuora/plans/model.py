@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from valuora.operators import adu as adu_ops
+from valuora.operators import backtest
 from valuora.operators import criteria as crit
 from valuora.operators import diagnostics as diag
 from valuora.operators import model as ops
@@ -317,3 +318,13 @@ def deals_from_snapshot(spark: SparkSession, data_dir: str, snap: DataFrame,
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives the saved valuation model, whichever candidate won."""
     return ops.model_importance(bundle(spark, data_dir), spark)
+
+
+def valuation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, the error of a ridge valuation that knows earlier sales only."""
+    return backtest.valuation_backtest(training_frame(spark, data_dir), SETTINGS)
+
+
+def price_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved model's price moves with living area and with local income."""
+    return backtest.price_response_curves(bundle(spark, data_dir), training_frame(spark, data_dir))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuora.operators import freshness as ops
+from valuora.sources.outputs import publish
 from valuora.sources.tables import read_table
 
 
@@ -14,9 +16,9 @@ def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's newest data, its age and whether it is stale."""
-    return _audit(spark, data_dir).select("source", "latest", "age_days", "limit_days",
-                                          "is_stale")
+    """Each source's newest data, its age and whether it is stale, kept as ``source_freshness``."""
+    return publish(spark, data_dir, "source_freshness", lambda: _audit(spark, data_dir).select(
+        "source", "latest", "age_days", "limit_days", "is_stale"), counts=[F.count_if("is_stale").alias("stale")])
 
 
 def stale_sources(spark: SparkSession, data_dir: str, exclude_listings: bool = False,

@@ -7,14 +7,14 @@ and folder; everything downstream reads the written snapshot.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuora.operators import history
 from valuora.operators import listings as ops
-from valuora.session import ensure_checkpoint_dir, stage
-from valuora.sources.city_files import city_file_summary, publish_city_files
+from valuora.session import input_signature, stage
+from valuora.sources.city_files import city_file_summary, city_slug, publish_city_files, read_city_files
+from valuora.sources.outputs import output_folder, publish
 from valuora.sources.tables import read_table
 
 
@@ -29,13 +29,17 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, deduplicated row per listing, read from every export line."""
-    return snapshot(spark, data_dir)
+    """One typed, deduplicated row per listing, read from every export line.
+
+    Kept as ``listing_snapshot``, split by city and by whether homes are sold.
+    """
+    return publish(spark, data_dir, "listing_snapshot", lambda: snapshot(spark, data_dir),
+                   split_by={"city_slug": city_slug(), "status": F.when(F.col("sold"), "sold").otherwise("active")})
 
 
 def export_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines the snapshot rejects, with the reason."""
-    return ops.quarantined_lines(exports(spark, data_dir))
+    """Export lines the snapshot rejects, with the reason, kept as ``quarantined_lines``."""
+    return publish(spark, data_dir, "quarantined_lines", lambda: ops.quarantined_lines(exports(spark, data_dir)))
 
 
 def city_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +68,10 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the snapshot as CSV by city and status, and count what the files hold."""
-    base = ensure_checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{base.rstrip('/')}/city-files-{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
-    return city_file_summary(publish_city_files(snapshot(spark, data_dir), folder))
+    """Publish the snapshot as CSV by city and status, and count what the files hold.
+
+    There is one set of files per state of the inputs; a repeated run reads it.
+    """
+    folder = f"{output_folder(spark, data_dir, 'city_files')}/{input_signature(spark, data_dir)[:16]}"
+    rows = snapshot(spark, data_dir)
+    return city_file_summary(read_city_files(rows, folder) or publish_city_files(rows, folder))

@@ -95,7 +95,8 @@ def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     configured = spark.conf.get(MODEL_DIR_KEY, None)
     if configured:
         return configured
-    base = None if has_scratch_checkpoint(spark) else checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    base = None if has_scratch_checkpoint(spark) else shared
     if base is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir or pass model_dir")

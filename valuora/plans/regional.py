@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuora.operators import regional as ops
 from valuora.session import stage
+from valuora.sources.outputs import publish
 from valuora.sources.tables import read_table
 
 
@@ -15,12 +16,12 @@ def permit_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County permit growth features (recent months and long-run annual)."""
+    """County permit growth features (recent months and long-run annual), kept by that name."""
     def build():
         monthly = ops.permit_monthly_series(read_table(spark, data_dir, "permit_lines"))
         trend = ops.permit_long_trend(read_table(spark, data_dir, "permit_annual"))
         return ops.permit_features(monthly, trend)
-    return stage(spark, data_dir, "permit_features", build)
+    return publish(spark, data_dir, "permit_features", build)
 
 
 def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,9 @@ def index_nearest_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_index_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-city home value appreciation features."""
-    return stage(spark, data_dir, "price_index_features",
-                 lambda: ops.price_index_features(
-                     ops.index_nearest_asof(index_series(spark, data_dir))))
+    """Per-city home value appreciation features, kept by that name."""
+    return publish(spark, data_dir, "price_index_features", lambda: ops.price_index_features(
+        ops.index_nearest_asof(index_series(spark, data_dir))))
 
 
 def zip_income_table(spark: SparkSession, data_dir: str) -> DataFrame:

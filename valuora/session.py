@@ -76,6 +76,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     A cluster must name a shared folder itself; a machine-local temporary
     folder would not be visible to other executors, so none is invented there.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:  # setting it again would start another folder inside
+        return current
     existing = checkpoint_dir(spark)
     if existing:
         spark.sparkContext.setCheckpointDir(existing)
@@ -88,6 +91,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def lasting_dir(spark: SparkSession) -> str | None:
+    """The shared folder for what later sessions read.
+
+    Spark gives each session a folder of its own inside the configured one.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+
+
 def has_scratch_checkpoint(spark: SparkSession) -> bool:
     """Whether the checkpoint folder is a per-session scratch folder made here."""
     return spark.conf.get(SCRATCH_CHECKPOINT_KEY, "false") == "true"

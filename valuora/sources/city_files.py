@@ -7,7 +7,7 @@ that fails leaves the version before it in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,22 +20,33 @@ CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "enc
               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def city_slug() -> Column:
+    """The city in lower case with blanks as underscores, null without a city."""
+    return F.nullif(F.replace(F.lower("city"), F.lit(" "), F.lit("_")), F.lit(""))
+
+
 def publish_city_files(snapshot: DataFrame, folder: str) -> DataFrame:
     """Write ``snapshot`` as CSV below ``folder`` and return the rows read back.
 
-    ``city_slug`` is the city in lower case with blanks as underscores, null
-    without a city. Empty text comes back as null. Large cities are split over
-    several files.
+    They also have their ``city_slug``. Empty text comes back as null. Large
+    cities are split over several files.
     """
-    spark = snapshot.sparkSession
-    versions = VersionedTable(spark, folder)
+    versions = VersionedTable(snapshot.sparkSession, folder)
     path = versions.path((versions.latest() or 0) + 1)
-    slug = F.nullif(F.replace(F.lower("city"), F.lit(" "), F.lit("_")), F.lit(""))
-    rows = snapshot.withColumns({"city_slug": slug, "status": F.col("sold")})
+    rows = snapshot.withColumns({"city_slug": city_slug(), "status": F.col("sold")})
     (rows.hint("rebalance", "city_slug", "status").write.partitionBy("city_slug", "status")
      .options(**CSV_FORMAT, quoteAll=True).mode("overwrite").csv(path))
+    return read_city_files(snapshot, folder)
+
+
+def read_city_files(snapshot: DataFrame, folder: str) -> DataFrame | None:
+    """The latest finished files below ``folder``, with the columns of ``snapshot``, if there are any."""
+    spark, versions = snapshot.sparkSession, VersionedTable(snapshot.sparkSession, folder)
+    if versions.latest() is None:
+        return None
+    rows = snapshot.withColumns({"city_slug": city_slug(), "status": F.col("sold")})
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
-    back = spark.read.options(**CSV_FORMAT, multiLine=True).schema(schema).csv(path)
+    back = spark.read.options(**CSV_FORMAT, multiLine=True).schema(schema).csv(versions.path(versions.latest()))
     return back.select(*(F.nullif(f.name, F.lit("")).alias(f.name)
                          if isinstance(f.dataType, T.StringType) else f.name
                          for f in schema if f.name != "status"))

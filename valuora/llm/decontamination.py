@@ -26,6 +26,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuora.llm.storage import written
+
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 WHOLE_WORDS = 10
@@ -33,6 +35,7 @@ WHOLE_WORDS = 10
 BLOCK_CHARS = 8_000_000
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -44,31 +47,59 @@ def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+class RunHashes:
+    """Hashes of the runs of any length in ``words``, each length in one pass."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        powers = np.full(len(words) + 1, _BASE)
+        powers[0] = 1
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(powers)[:-1])])
+        powers[1:] = _INVERSE
+        self._back = np.cumprod(powers)
+
+    def of(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each of ``places``."""
+        return (self._sums[places + length] - self._sums[places]) * self._back[places]
+
+
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (place in item, place in text, length), longest first.
 
-    Word 0 never matches.
+    Word 0 never matches. A match holds shorter ones, so halving the range of
+    lengths finds the longest that is left.
     """
     free_item, free_text, tiles = item > 0, text > 0, []
-    length = len(item)
-    while length >= least:
-        open_item = np.flatnonzero(_all_free(free_item, length))
-        open_text = np.flatnonzero(_all_free(free_text, length))
+    of_item, of_text = RunHashes(item), RunHashes(text)
+
+    def open_runs(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        at_item, at_text = (np.flatnonzero(_all_free(free, length)) for free in (free_item, free_text))
+        in_item, in_text = of_item.of(at_item, length), of_text.of(at_text, length)
+        shared = np.isin(in_text, in_item)
+        return at_item, in_item, at_text[shared], in_text[shared]
+
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            middle = (low + high + 1) // 2
+            if len(open_runs(middle)[2]):
+                low = middle
+            else:
+                high = middle - 1
+        if low < least:
+            break
+        at_item, in_item, at_text, in_text = open_runs(low)
         places: dict[int, list[int]] = defaultdict(list)
-        for i, h in zip(open_item.tolist(), running_hashes(item, length)[open_item].tolist(),
-                        strict=True):
+        for i, h in zip(at_item.tolist(), in_item.tolist(), strict=True):
             places[h].append(i)
-        hashes = running_hashes(text, length)[open_text]
-        shared = np.isin(hashes, np.array(list(places), np.uint64))
-        for j, h in zip(open_text[shared].tolist(), hashes[shared].tolist(), strict=True):
-            if free_text[j:j + length].all():
+        for j, h in zip(at_text.tolist(), in_text.tolist(), strict=True):
+            if free_text[j:j + low].all():
                 for i in places[h]:
-                    if free_item[i:i + length].all() and (
-                            item[i:i + length] == text[j:j + length]).all():
-                        free_item[i:i + length] = free_text[j:j + length] = False
-                        tiles.append((i, j, length))
+                    if free_item[i:i + low].all() and (item[i:i + low] == text[j:j + low]).all():
+                        free_item[i:i + low] = free_text[j:j + low] = False
+                        tiles.append((i, j, low))
                         break
-        length = min(length - 1, int(free_item.sum()))
+        most = low - 1
     return tiles
 
 
@@ -132,8 +163,12 @@ MATCHES = "array<struct<item_id long, covered_words int, item_words int, tiles i
 
 
 def benchmark_matches(benchmark: DataFrame, min_match: int = MIN_MATCH,
-                      min_coverage: float = MIN_COVERAGE) -> Iterator[Column]:
-    """For each block of the benchmark, a column that lists the items found in ``text``."""
+                      min_coverage: float = MIN_COVERAGE) -> Iterator[tuple[Column, bool]]:
+    """For each block of the benchmark, a column that lists the items found in ``text``.
+
+    The flag says whether more blocks follow. Then the column's result must be
+    written before the next block is taken, which removes this one from memory.
+    """
     items = benchmark.select("item_id", "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // BLOCK_CHARS))
@@ -141,7 +176,10 @@ def benchmark_matches(benchmark: DataFrame, min_match: int = MIN_MATCH,
     for k in range(blocks):
         rows = [tuple(r) for r in items.where(block == k).collect()]
         shared = benchmark.sparkSession.sparkContext.broadcast(BenchmarkBlock(rows, min_match))
-        yield _matches_column(shared, min_coverage)
+        more = k < blocks - 1
+        yield _matches_column(shared, min_coverage), more
+        if more:
+            shared.destroy()
 
 
 def _matches_column(shared, min_coverage: float) -> Column:
@@ -154,17 +192,19 @@ def _matches_column(shared, min_coverage: float) -> Column:
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it, with the item's coverage."""
     found = None
-    for matches in benchmark_matches(benchmark):
+    for matches, more in benchmark_matches(benchmark):
         part = (documents.select("doc_id", "text").select("doc_id", F.explode(matches).alias("m"))
                 .select("doc_id", "m.*"))
+        part = written(part, "benchmark-matches") if more else part
         found = part if found is None else found.unionAll(part)
     return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item of ``MIN_MATCH`` or more words is found, unchanged."""
-    for matches in benchmark_matches(benchmark):
+    for matches, more in benchmark_matches(benchmark):
         documents = documents.where(~F.exists(matches, lambda m: m["item_words"] >= MIN_MATCH))
+        documents = written(documents, "clean-documents") if more else documents
     return documents
 
 

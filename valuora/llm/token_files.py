@@ -57,9 +57,12 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, end_id: int,
     ``sample_chars`` characters whose id hashes are smallest. Too few samples
     to train on give an empty dictionary, with which frames simply stand alone.
     """
-    sample = (documents.select("doc_id", "text")
-              .where(F.length("text").between(1, sample_chars))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_documents))
+    draw = F.xxhash64("doc_id")
+    usable = documents.select("doc_id", "text", draw.alias("draw")).where(
+        F.length("text").between(1, sample_chars))
+    # Only hashes are sorted over all documents; texts follow for the few that are drawn.
+    last = usable.select("draw").orderBy("draw").limit(sample_documents).agg(F.max("draw")).first()[0]
+    sample = usable.where(F.col("draw") <= (last or 0)).orderBy("draw", "doc_id", "text").limit(sample_documents)
     texts = [row.text for row in sample.collect()]
     width = _width(tokenizer_path)
     arrays = [_serialize(ids, end_id, width) for ids in shared_encoder(tokenizer_path).encode(texts)]

@@ -177,13 +177,14 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     A hash of the text decides between rows that share an id or have none, so
     different texts under one id stay apart. Rows alike in both count as one.
     """
-    key = {"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0))}
+    key = {"no_id": F.col("doc_id").isNull(), "id": F.coalesce("doc_id", F.lit(0))}
     first = (_with_components(written(fingerprints(documents), "fingerprints")).withColumns(key)
-             .groupBy("root").agg(F.min(F.struct(*key, "text_hash")).alias("first"))
-             .select("first._no_id", "first._id", F.col("first.text_hash").alias("_text_hash")))
-    return (documents.withColumns(key | {"_text_hash": F.xxhash64("text")})
-            .join(first, first.columns, "left_semi").dropDuplicates(first.columns)
-            .select(documents.columns))
+             .groupBy("root").agg(F.min(F.struct(*key, "text_hash")).alias("first")).select("first"))
+    # The given columns travel in a struct, where no name of theirs can clash.
+    rows = documents.select(F.struct(*(column.alias(name) for name, column in key.items()),
+                                     F.xxhash64("text").alias("text_hash")).alias("first"),
+                            F.struct("*").alias("row"))
+    return rows.join(first, "first", "left_semi").dropDuplicates(["first"]).select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

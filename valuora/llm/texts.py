@@ -35,8 +35,9 @@ def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | No
 
 def packed_texts(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """doc_id, text_check, the compressed text, and ``carried`` columns in a struct of that name."""
-    source = documents.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *carried)
-                              .alias("carried"))
+    # A struct needs a field, but none that could clash with a carried one.
+    fields = F.struct(*carried) if carried else F.struct(F.lit(True).alias("none"))
+    source = documents.select("doc_id", "text", fields.alias("carried"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)

@@ -133,25 +133,32 @@ def permit_features(monthly: DataFrame, annual_trend: DataFrame) -> DataFrame:
     return merged.crossJoin(F.broadcast(has_monthly))
 
 
-def index_long_series(index_wide: DataFrame, state: str = TARGET_STATE,
-                      state_name: str = TARGET_STATE_NAME) -> DataFrame:
+def index_observations(index_wide: DataFrame, state: str = TARGET_STATE,
+                       state_name: str = TARGET_STATE_NAME) -> DataFrame:
     """The wide monthly home value index as (city, date, value) rows.
 
-    Rows of the target state (by code, or by name where the code is
-    missing). Repeated (city, date) observations are averaged.
+    Rows of the target state: by code, or by name where the code is missing.
     """
     value_cols = [c for c in index_wide.columns if c.startswith("value_")]
     rows = index_wide.filter(
         (F.col("state") == state)
         | (F.col("state").isNull() & (F.col("state_name") == state_name))
     ).select(F.trim(F.col("region_name")).alias("city"), *value_cols)
+    if not value_cols:
+        return rows.select("city", F.lit(None).cast("date").alias("date"), F.lit(0.0).alias("value")).limit(0)
     long = rows.unpivot("city", value_cols, "_col", "value")
-    dated = long.select(
+    return long.select(
         "city",
         F.try_to_date(F.regexp_extract("_col", r"^value_(.*)$", 1), "yyyy_MM_dd").alias("date"),
-        "value",
+        F.col("value").try_cast("double").alias("value"),
     ).filter(F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
-    return dated.groupBy("city", "date").agg(F.avg("value").alias("value"))
+
+
+def index_long_series(index_wide: DataFrame, state: str = TARGET_STATE,
+                      state_name: str = TARGET_STATE_NAME) -> DataFrame:
+    """The index as (city, date, value) rows, repeated observations averaged."""
+    return index_observations(index_wide, state, state_name).groupBy("city", "date").agg(
+        F.avg("value").alias("value"))
 
 
 def index_nearest_asof(series: DataFrame, lags=INDEX_LAGS) -> DataFrame:

@@ -120,9 +120,10 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-_RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-           "edited_fingerprint string, near_edited double, near_next double")
-_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
+_RESULT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, "
+           "edited_fingerprint binary, near_edited double, near_next double")
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64(),
+          "binary": pa.binary()}
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -137,8 +138,8 @@ def _compared(doc_id: int, text: str, own: np.ndarray, following: str, after: np
               print_of: Fingerprinter) -> tuple:
     changed = edited(text, following)
     new = print_of(changed)
-    return (doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), own.tobytes().hex(),
-            new.tobytes().hex(), likeness(own, new), likeness(own, after))
+    return (doc_id, len(text), hashlib.sha256(changed.encode()).digest(), own.tobytes(),
+            new.tobytes(), likeness(own, new), likeness(own, after))
 
 
 def fingerprints_with_edits(documents: DataFrame) -> DataFrame:
@@ -188,7 +189,9 @@ def fingerprints_with_edits(documents: DataFrame) -> DataFrame:
                          F.first("first_text").over(order.rowsBetween(
                              Window.unboundedPreceding, Window.unboundedFollowing)))
     edge = ends.select("doc_id", "text", follows.alias("following")).mapInArrow(across, _RESULT)
-    return rows.where("shard is null").select(edge.columns).unionAll(edge)
+    both = rows.where("shard is null").select(edge.columns).unionAll(edge)
+    # Written as bytes, which take half the room of the digits they are shown as.
+    return both.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

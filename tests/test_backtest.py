@@ -2,14 +2,18 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from test_model import SMALL, standardized, training_rows
+from tests.helpers import assert_same_rows, duckdb_views
 from valuora.operators import backtest
 from valuora.operators import model as ops
+from valuora.plans import reference_sql, valuation
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +61,34 @@ def test_price_curves(spark, sales):
     assert (income[0].value, income[-1].value) == (1000.0, 3000.0)
     logs = np.log([r.predicted_price for r in sqft])
     assert np.allclose(np.diff(logs, 2), 0, atol=1e-9) and logs[-1] > logs[0]
+
+
+def test_deal_backtest_equals_scoring_each_quarter_anew(spark, data_root):
+    """Each quarter is scored by the reference SQL on a view of the lines exported by its end."""
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb_views(folder)
+    con.execute("CREATE TABLE all_lines AS SELECT * FROM listing_exports")
+    starts = [r[0] for r in con.execute(
+        "SELECT DISTINCT date_trunc('quarter', exported_at)::DATE FROM all_lines ORDER BY 1").fetchall()]
+    lines = "WITH " + reference_sql.TYPED_LINES.strip() + " SELECT * FROM typed WHERE reason IS NULL AND mls_id IS NOT NULL"
+    con.execute(f"CREATE TABLE typed_all AS {lines}")
+    parts = []
+    for start, following in zip(starts, starts[1:]):
+        con.execute(f"CREATE OR REPLACE VIEW listing_exports AS SELECT * FROM all_lines WHERE exported_at < '{following}'")
+        scored = "WITH " + reference_sql.SCORED.strip()
+        if con.execute(f"{scored} SELECT count(*) FROM fit_rows").fetchone()[0] < 30:
+            continue
+        parts.append(con.execute(f"""{scored}, offered AS (
+            SELECT mls_id FROM typed_all WHERE exported_at < '{following}' GROUP BY mls_id
+            HAVING bool_or(NOT sold AND exported_at >= '{start}') AND NOT bool_or(sold)),
+          sales AS (
+            SELECT mls_id, arg_min(price, (exported_at, source_path, line_no)) AS paid FROM typed_all
+            WHERE sold AND price IS NOT NULL AND exported_at >= '{following}' GROUP BY mls_id)
+          SELECT DATE '{start}' AS quarter, CASE WHEN pct_below_market >= 10 THEN 'high'
+              WHEN pct_below_market >= 5 THEN 'medium' WHEN pct_below_market > 0 THEN 'low' ELSE 'none' END AS band,
+            count(*) AS n_listings, count(paid) AS n_sold, quantile_cont(100 * (paid - price) / price, 0.5) AS vs_asking,
+            quantile_cont(100 * (paid - predicted_price) / predicted_price, 0.5) AS vs_predicted
+          FROM scored JOIN offered USING (mls_id) LEFT JOIN sales USING (mls_id) GROUP BY ALL""").df())
+    found = valuation.deal_backtest(spark, folder).toPandas()
+    assert len(found) and found["n_sold"].sum()
+    assert_same_rows(found, pd.concat(parts))

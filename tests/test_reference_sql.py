@@ -32,7 +32,7 @@ JOBS = {
     **{n: getattr(market, n) for n in (
         "column_profile", "missing_rates", "market_overview", "price_per_sqft_by_city",
         "price_histogram", "price_correlations", "sqft_trend", "price_by_vintage", "geo_points",
-        "price_box_by_city", "city_market_report")},
+        "price_box_by_city", "city_market_report", "market_activity", "city_price_index")},
     **{n: getattr(freshness, n) for n in ("source_freshness_audit", "stale_sources",
                                           "feed_due_periods")},
 }

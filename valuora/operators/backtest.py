@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from valuora.functions.stats import summary
 from valuora.operators import model as ops
+from valuora.operators.scoring import discount_band
 
 MIN_EARLIER_SALES = 30
 DAYS = "feat_days_since_sale"
@@ -88,3 +89,25 @@ def price_response_curves(bundle: ops.Bundle, train: DataFrame, features=CURVE_F
     predicted = ops.predict_raw(bundle.model, homes)
     return predicted.filter("of.value is not null").select(
         "of.*", (F.exp("raw_prediction") * F.lit(bundle.metadata["smearing"])).alias("predicted_price"))
+
+
+def deal_backtest(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per quarter and discount band, how many listings on offer sold later, and for how much.
+
+    ``runs`` has what each quarter's scoring said (quarter, mls_id, price, predicted_price,
+    pct_below_market), ``lines`` all typed listing lines. A listing is on offer in a quarter with a
+    line that shows it unsold and, up to then, none that shows it sold.
+    """
+    sold = F.col("sold")
+    listings = lines.where("mls_id is not null").groupBy("mls_id").agg(
+        F.min(F.when(sold, F.col("exported_at"))).alias("sold_from"),
+        F.min(F.when(sold & F.col("price").isNotNull(), F.struct(
+            "exported_at", "source_path", "line_no", "price"))).alias("sale"),
+        F.collect_set(F.when(~sold, F.trunc("exported_at", "quarter"))).alias("offered"))
+    unsold = F.col("sold_from").isNull() | (F.to_date("sold_from") >= F.add_months("quarter", 3))
+    offers = runs.join(listings, "mls_id").where(F.array_contains("offered", F.col("quarter")) & unsold)
+    gain = lambda c: 100 * F.try_divide(F.col("sale.price") - F.col(c), F.col(c))
+    rows = offers.select("quarter", discount_band(F.col("pct_below_market")).alias("band"), F.col("sale.price").alias("paid"),
+                         gain("price").alias("asking"), gain("predicted_price").alias("predicted"))
+    return summary(rows, [F.count("*").alias("n_listings"), F.count("paid").alias("n_sold")],
+                   {"vs_asking": ("asking", 0.5), "vs_predicted": ("predicted", 0.5)}, ["quarter", "band"])

@@ -138,19 +138,22 @@ def top_deals(scored_matches: DataFrame, min_value_score: float = MIN_VALUE_SCOR
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*best_first())).cast("int"))
 
 
+def discount_band(pct: Column) -> Column:
+    """How far below the market a price is, in words; NULL counts as not at all."""
+    return (F.when(pct >= 10, "high").when(pct >= 5, "medium").when(pct > 0, "low")
+            .otherwise("none"))
+
+
 def ranked_listings(scored: DataFrame) -> DataFrame:
     """Every scored row with its rank, price per sqft, savings and band."""
     needed = scored.select("composite_score", "source_path", "line_no", "sqft", "price",
                            "predicted_price", "pct_below_market")
     ranked = rank_rows(needed, best_first(), "rank")
-    pct = F.col("pct_below_market")
-    band = (F.when(pct >= 10, "high").when(pct >= 5, "medium").when(pct > 0, "low")
-            .otherwise("none"))
     return ranked.select(
         "rank", "source_path", "line_no",
         F.when(F.col("sqft") > 0, F.col("price") / F.col("sqft")).alias("price_per_sqft"),
         (F.col("predicted_price") - F.col("price")).alias("savings"),
-        band.alias("band"),
+        discount_band(F.col("pct_below_market")).alias("band"),
     )
 
 

@@ -858,6 +858,61 @@ UNION ALL
 SELECT 'income', '2025' FROM income_held WHERE y IS NULL OR y < 2025"""
 
 
+MARKET_ACTIVITY = _with(SNAPSHOT, """
+, seen AS (
+  SELECT mls_id, coalesce(min(sold_date) FILTER (WHERE sold), min(exported_at::DATE) FILTER (WHERE sold)) AS sale,
+    min(exported_at::DATE) FILTER (WHERE NOT sold) AS offered, max(exported_at::DATE) AS last_seen
+  FROM typed WHERE reason IS NULL AND mls_id IS NOT NULL GROUP BY mls_id
+),
+spans AS (
+  SELECT city, sale, CASE WHEN sale IS NULL OR offered <= sale THEN offered END AS listed,
+    coalesce(sale, last_seen) AS ended
+  FROM seen JOIN snapshot USING (mls_id)
+),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', least(min(listed), min(sale))), max(ended),
+                                INTERVAL 1 MONTH))::DATE AS month FROM spans
+),
+counted AS (
+  SELECT city, month, count(*) FILTER (WHERE date_trunc('month', listed) = month) AS new_listings,
+    count(*) FILTER (WHERE date_trunc('month', sale) = month) AS sales,
+    count(*) FILTER (WHERE listed <= last_day(month) AND ended >= month) AS for_sale,
+    quantile_cont(date_diff('day', listed, sale), 0.5) FILTER (WHERE date_trunc('month', sale) = month)
+      AS median_days_to_sell
+  FROM spans, months GROUP BY city, month
+)
+SELECT city, month, new_listings, sales, for_sale,
+  CASE WHEN sales > 0 THEN for_sale / sales END AS months_of_supply, median_days_to_sell
+FROM counted WHERE new_listings > 0 OR sales > 0 OR for_sale > 0""")
+
+# Each sale less the mean of its city and quarter: what is left fits the two slopes.
+CITY_PRICE_INDEX = _with(PREPARED, """
+, sales AS (
+  SELECT city, date_trunc('quarter', sold_date)::DATE AS quarter, ln(price) AS p, ln(sqft) AS s, beds AS b
+  FROM prepared WHERE sold AND sqft > 0 AND beds IS NOT NULL AND city IS NOT NULL AND sold_date IS NOT NULL
+),
+within AS (
+  SELECT p - avg(p) OVER w AS p, s - avg(s) OVER w AS s, b - avg(b) OVER w AS b
+  FROM sales WINDOW w AS (PARTITION BY city, quarter)
+),
+sums AS (SELECT sum(s * s) AS ss, sum(b * b) AS bb, sum(s * b) AS sb, sum(s * p) AS sp, sum(b * p) AS bp FROM within),
+slopes AS (
+  SELECT (sp * bb - bp * sb) / (ss * bb - sb * sb) AS per_size, (bp * ss - sp * sb) / (ss * bb - sb * sb) AS per_bed
+  FROM sums
+),
+effects AS (
+  SELECT city, quarter, count(*)::BIGINT AS n_sales, avg(p - per_size * s - per_bed * b) AS effect
+  FROM sales, slopes GROUP BY city, quarter
+),
+shown AS (
+  SELECT e.*, value FROM effects e
+  LEFT JOIN idx_series i ON i.city = e.city AND i.date = last_day((quarter + INTERVAL 2 MONTH)::DATE)
+)
+SELECT city, quarter, n_sales, 100 * exp(effect - first_value(effect) OVER w) AS index_value,
+  100 * value / first_value(value) OVER w AS published_value
+FROM shown WINDOW w AS (PARTITION BY city ORDER BY quarter)""")
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -908,6 +963,8 @@ def all_queries() -> dict[str, str]:
         "geo_points": GEO_POINTS,
         "price_box_by_city": PRICE_BOX_BY_CITY,
         "city_market_report": CITY_MARKET_REPORT,
+        "market_activity": MARKET_ACTIVITY,
+        "city_price_index": CITY_PRICE_INDEX,
         "source_freshness_audit": SOURCE_FRESHNESS_AUDIT,
         "stale_sources": STALE_SOURCES,
         "feed_due_periods": FEED_DUE_PERIODS,

@@ -8,18 +8,19 @@ scoring operators.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuora.functions.stats import clip
-from valuora.operators import comparables
+from valuora.operators import alerts, backtest, comparables
 from valuora.operators import criteria as crit
 from valuora.operators import diagnostics as diag
 from valuora.operators import history, market, scoring
 from valuora.operators import valuation as val
-from valuora.operators.listings import listing_snapshot
+from valuora.operators.listings import SNAPSHOT_COLUMNS, deduplicate_snapshot_rows, listing_snapshot, typed_lines
 from valuora.operators.prepare import prepare_untrimmed, price_trim
 from valuora.operators.ranking import rank_rows
 from valuora.plans import regional
@@ -166,15 +167,24 @@ def explore_scored(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("rank").cast("int"))
 
 
-def deals_from_exports(spark: SparkSession, data_dir: str, exports: DataFrame) -> DataFrame:
-    """The top deals as they come out of the given export lines alone."""
-    listed = materialize(price_trim(prepare_untrimmed(
-        listing_snapshot(exports), regional.price_index_features(spark, data_dir),
+def prepared_snapshot(spark: SparkSession, data_dir: str, snapshot: DataFrame) -> DataFrame:
+    """The prepared table as it comes out of a listing snapshot of its own (materialized)."""
+    return materialize(price_trim(prepare_untrimmed(
+        snapshot, regional.price_index_features(spark, data_dir),
         regional.permit_features(spark, data_dir), regional.zip_income_table(spark, data_dir),
         read_table(spark, data_dir, "city_counties"))), "prepared-of-exports")
+
+
+def scored_among(listed: DataFrame) -> DataFrame:
+    """The active targets among prepared rows, scored by a valuation fitted on those rows."""
     fitted = materialize(val.fit_log_linear(val.fitting_rows(listed)), "coefficients-of-exports")
-    active = val.with_prediction(active_targets(listed), fitted)
-    return scoring.top_deals(crit.apply_criteria(scoring.score_population(active)))
+    return scoring.score_population(val.with_prediction(active_targets(listed), fitted))
+
+
+def deals_from_exports(spark: SparkSession, data_dir: str, exports: DataFrame) -> DataFrame:
+    """The top deals as they come out of the given export lines alone."""
+    listed = prepared_snapshot(spark, data_dir, listing_snapshot(exports))
+    return scoring.top_deals(crit.apply_criteria(scored_among(listed)))
 
 
 def deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +196,37 @@ def deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.deal_changes(before, scoring.top_deals(matches(spark, data_dir)))
 
 
+def deal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the discounts of past quarters came true, per discount band.
+
+    Each quarter is scored on what was exported by its end. Its snapshot is the one of the
+    quarter before, merged with the new lines alone. Quarters with fewer than
+    ``backtest.MIN_EARLIER_SALES`` sales to fit have no rows.
+    """
+    lines = typed_lines(read_table(spark, data_dir, "listing_exports")).where("reason is null")
+    starts = sorted(r[0] for r in read_table(spark, data_dir, "listing_exports").select(
+        F.trunc("exported_at", "quarter")).distinct().collect())
+    runs = spark.createDataFrame(
+        [], "quarter date, mls_id string, price double, predicted_price double, pct_below_market double")
+    held = None
+    for start, following in zip(starts, starts[1:]):
+        since, until = (F.lit(dt.datetime.combine(d, dt.time()).isoformat()).cast("timestamp_ntz")
+                        for d in (start, following))
+        new = lines.where((F.col("exported_at") >= since) & (F.col("exported_at") < until)).select(*SNAPSHOT_COLUMNS)
+        held = materialize(deduplicate_snapshot_rows(new if held is None else held.unionAll(new)), "snapshot-of-quarter")
+        listed = prepared_snapshot(spark, data_dir, held)
+        if val.fitting_rows(listed).count() >= backtest.MIN_EARLIER_SALES:
+            runs = runs.unionAll(materialize(scored_among(listed).select(
+                F.lit(start).alias("quarter"), "mls_id", "price", "predicted_price", "pct_below_market"),
+                "scored-quarter"))
+    return backtest.deal_backtest(runs, lines)
+
+
+def buyer_alerts(spark: SparkSession, data_dir: str, buyers: DataFrame) -> DataFrame:
+    """Every buyer's own top deals; see ``operators.alerts`` for the columns of ``buyers``."""
+    return alerts.buyer_alerts(scored(spark, data_dir), buyers)
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest similar sold homes of every active target listing."""
     return comparables.comparable_sales(population(spark, data_dir),

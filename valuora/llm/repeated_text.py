@@ -12,8 +12,10 @@ anchors at the same place. Blocks are compared whole, by hash:
 - an anchor met once cannot belong to a repeated string;
 - an anchor whose blocks are all equal makes all of them repeated;
 - only where blocks differ around one anchor are single strings compared. Such
-  blocks meet by anchor, many anchors to a task. Anchors with very many
-  different blocks are compared string by string over the whole cluster.
+  blocks meet by anchor, many anchors to a task, and their suffixes are sorted
+  bucket by bucket with the ranks of a difference-cover sample; repeated
+  strings are then neighbours. Anchors with very many different blocks are
+  compared string by string over the whole cluster.
 
 Null and empty texts stay as they are, as do texts shorter than ``LENGTH``.
 Repeated rows repeat each other's strings. Rows are told apart by id and a
@@ -33,7 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from valuora.llm.hot_keys import join_by_key
 from valuora.llm.storage import written
+from valuora.llm.suffix_order import repeated_strings
 from valuora.llm.texts import ROWS_AT_ONCE, join_rows, packed_texts, text_check, text_rows
 
 LENGTH = 200
@@ -137,19 +141,14 @@ _BLOCK_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_check", pa.int64()),
                            ("met_once", pa.bool_()), ("kinds", pa.int64()), ("bytes", pa.binary())])
 
 
-def _string_hashes(rows: list[dict]) -> np.ndarray:
-    """A 64-bit hash of every string of every block, in order."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(r["bytes"][k:k + LENGTH]) for r in rows for k in range(r["strings"])],
-                    np.uint64)
-
-
 def _repeated_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings that two blocks share, found one bucket of whole anchors at a time."""
     def compare(rows: list[dict]) -> pa.RecordBatch:
-        hashes = _string_hashes(rows)
-        _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        repeated, at, out = counts[inverse] > 1, 0, []
+        text = b"".join(r["bytes"] for r in rows)
+        starts = np.cumsum([0, *(len(r["bytes"]) for r in rows[:-1])])
+        places = np.concatenate([np.arange(s, s + r["strings"])
+                                 for s, r in zip(starts.tolist(), rows, strict=True)])
+        repeated, at, out = repeated_strings(text, places, LENGTH), 0, []
         for r in rows:
             flags = repeated[at:at + r["strings"]]
             at += r["strings"]
@@ -175,6 +174,13 @@ def _repeated_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield compare(held)
 
 
+def _string_hashes(rows: list[dict]) -> np.ndarray:
+    """A 64-bit hash of every string of every block, in order."""
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(r["bytes"][k:k + LENGTH]) for r in rows for k in range(r["strings"])],
+                    np.uint64)
+
+
 def _each_string(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -195,15 +201,16 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     blocks = written(corpus_blocks(documents), "blocks")
     anchors = (blocks.groupBy("anchor").agg(F.count("*").alias("met"), F.min("block").alias("low"),
                                             F.max("block").alias("high")).where("met > 1")
-               .select("anchor", (F.col("low") != F.col("high")).alias("contested")))
-    met = written(blocks.join(anchors, "anchor"), "met-blocks")
+               .select("anchor", "met", (F.col("low") != F.col("high")).alias("contested")))
+    met = written(join_by_key(blocks, written(anchors, "anchors"), ["anchor"], "met"), "met-blocks")
     contested = met.where("contested")
     kinds = written(contested.groupBy("anchor", "block").agg(
         F.count("*").alias("met"),
         F.min(F.struct("doc_id", "text_check", "start", "strings")).alias("first")), "block-kinds")
-    sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("met").alias("least"))
+    sizes = written(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("met").alias("least"))
+                    .where("least = 1 and kinds > 1"), "anchor-sizes")
     different = written(_different_blocks(
-        kinds.join(sizes.where("least = 1 and kinds > 1"), "anchor")
+        join_by_key(kinds, sizes, ["anchor"], "kinds")
         .select("first.*", "anchor", (F.col("met") == 1).alias("met_once"), "kinds"),
         packed_texts(documents)), "different-blocks")
     together = (different.where(F.col("kinds") <= BLOCKS_TOGETHER).repartition(tasks, "anchor")
@@ -214,7 +221,8 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     spread = single.where("met_once").join(again, "string").select(
         "doc_id", "text_check", "start", F.lit(1).alias("strings"))
     columns = ["doc_id", "text_check", "start", "strings"]
-    equal = contested.join(kinds.where("met > 1").select("anchor", "block"), ["anchor", "block"])
+    equal = join_by_key(contested.drop("met"), kinds.where("met > 1").select("anchor", "block", "met"),
+                        ["anchor", "block"], "met")
     return (met.where("not contested").select(columns).unionAll(equal.select(columns))
             .unionAll(together).unionAll(spread))
 

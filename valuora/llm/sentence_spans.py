@@ -26,6 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuora.llm.hot_keys import join_by_key
 from valuora.llm.storage import written
 from valuora.llm.texts import ROWS_AT_ONCE, join_rows, packed_texts, text_check, text_rows
 
@@ -73,9 +74,9 @@ def remove_repeated_sentences(documents: DataFrame) -> DataFrame:
     """doc_id, n_sentences, n_removed and the remaining text of every document."""
     spans = written(corpus_spans(documents), "sentence-spans")
     place = F.struct("doc_id", "text_check", "start")
-    repeated = (spans.groupBy("span").agg(F.count("*").alias("met"), F.min(place).alias("first"))
-                .where("met > 1").drop("met"))
-    later = (spans.join(repeated, "span").where(~place.eqNullSafe(F.col("first")))
+    repeated = written(spans.groupBy("span").agg(F.count("*").alias("met"), F.min(place).alias("first"))
+                       .where("met > 1"), "repeated-spans")
+    later = (join_by_key(spans, repeated, ["span"], "met").where(~place.eqNullSafe(F.col("first")))
              .groupBy("doc_id", "text_check")
              .agg(F.collect_set(F.struct("start", "sentences")).alias("repeats")))
 

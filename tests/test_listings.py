@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import NEW_HEADER, OLD_HEADER_SOLD, T0, export_line, exports_frame
 from valuora.operators import listings as ops
-from valuora.streaming.refresh import merge_snapshot
+from valuora.streaming.refresh import SnapshotRefresher, merge_snapshot
 
 
 def sample(spark):
@@ -65,6 +65,23 @@ def test_snapshot_merge_is_order_free(spark):
     assert key(forward) == key(whole) == key(backward) == key(again)
 
 
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
+    lines = sample(spark)
+    key = lambda df: sorted(map(tuple, df.select(*ops.SNAPSHOT_COLUMNS).collect()), key=str)
+    refresher = SnapshotRefresher(spark, str(tmp_path))
+    refresher(lines.where("false"), 0)
+    assert refresher.current_snapshot() is None
+    refresher(lines.where("line_no > 1"), 1)
+    before = refresher.snapshots.folders(1)
+    refresher = SnapshotRefresher(spark, str(tmp_path))  # as after a restart
+    for _ in range(2):  # the second time is a replay
+        refresher(lines.where("line_no <= 1"), 2)
+        after = refresher.snapshots.folders(2)
+        changed = {b for b in after if after[b] != before.get(b)}
+        assert len(changed) == 1 and before.keys() <= after.keys()
+        assert key(refresher.current_snapshot()) == key(ops.listing_snapshot(lines))
+
+
 def test_dedup_by_address_counts_repeats(spark):
     rows = ops.dedup_by_address(sample(spark)).collect()
     assert len(rows) == 1 and rows[0].n_lines == 3

@@ -97,6 +97,15 @@ def null_count(columns: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
+def listing_key() -> Column:
+    """What names a listing: its id, or the place of its line where it has none."""
+    return F.coalesce(
+        F.col("mls_id"),
+        F.concat(F.lit("\u0000"), F.col("source_path"), F.lit("\u0000"),
+                 F.col("line_no").cast("string")),
+    )
+
+
 def deduplicate_snapshot_rows(rows: DataFrame) -> DataFrame:
     """One row per listing id among typed rows; id-less rows once per line.
 
@@ -106,11 +115,6 @@ def deduplicate_snapshot_rows(rows: DataFrame) -> DataFrame:
     associative reduction: previous snapshot rows merged with new lines give
     the same result as all lines at once.
     """
-    key = F.coalesce(
-        F.col("mls_id"),
-        F.concat(F.lit("\u0000"), F.col("source_path"), F.lit("\u0000"),
-                 F.col("line_no").cast("string")),
-    )
     best = F.min(F.struct(
         null_count(SNAPSHOT_COLUMNS).alias("n_nulls"),
         (-F.unix_micros(F.col("exported_at").cast("timestamp"))).alias("newest_first"),
@@ -118,7 +122,7 @@ def deduplicate_snapshot_rows(rows: DataFrame) -> DataFrame:
         F.col("line_no").alias("line_key"),
         F.struct(*SNAPSHOT_COLUMNS).alias("row"),
     ))
-    return rows.groupBy(key.alias("_key")).agg(best.alias("_best")).select("_best.row.*")
+    return rows.groupBy(listing_key().alias("_key")).agg(best.alias("_best")).select("_best.row.*")
 
 
 def listing_snapshot(exports: DataFrame, manual_folder: str = "manual") -> DataFrame:

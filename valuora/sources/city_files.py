@@ -32,10 +32,10 @@ def publish_city_files(snapshot: DataFrame, folder: str) -> DataFrame:
     cities are split over several files.
     """
     versions = VersionedTable(snapshot.sparkSession, folder)
-    path = versions.path((versions.latest() or 0) + 1)
+    path = versions.new_path((versions.latest() or 0) + 1)
     rows = snapshot.withColumns({"city_slug": city_slug(), "status": F.col("sold")})
     (rows.hint("rebalance", "city_slug", "status").write.partitionBy("city_slug", "status")
-     .options(**CSV_FORMAT, quoteAll=True).mode("overwrite").csv(path))
+     .options(**CSV_FORMAT, quoteAll=True).csv(path))
     return read_city_files(snapshot, folder)
 
 

@@ -7,12 +7,13 @@ A file stream of export lines feeds ``foreachBatch``. Each batch:
    export, smallest path and line), a commutative and associative
    reduction, so merging batch by batch gives the same snapshot as one pass
    over all lines, in any batch order and split;
-2. writes the merged snapshot as a new committed version;
+2. commits the merged snapshot as a new version. Listings lie in buckets by
+   their id, and only the buckets that the batch touches are read and rewritten;
 3. rescores the whole snapshot (scores depend on the whole population,
    never on one batch) and publishes the deals as a version of its own.
 
 Progress is tracked by the stream's checkpoint; a batch replayed after a
-failure is rebuilt from the version before it, so it changes nothing.
+failure finds its committed version, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from valuora.operators import listings as ops
-from valuora.streaming.versions import VersionedTable
+from valuora.streaming.versions import BucketedTable, VersionedTable
+
+
+def accepted_lines(exports: DataFrame) -> DataFrame:
+    """The typed export lines that the snapshot takes in."""
+    return ops.typed_lines(exports).filter(F.col("reason").isNull()).select(*ops.SNAPSHOT_COLUMNS)
 
 
 def merge_snapshot(previous: DataFrame | None, exports_batch: DataFrame) -> DataFrame:
     """The snapshot of ``previous`` snapshot rows plus a batch of export lines."""
-    lines = ops.typed_lines(exports_batch).filter(F.col("reason").isNull()).select(
-        *ops.SNAPSHOT_COLUMNS)
+    lines = accepted_lines(exports_batch)
     rows = lines if previous is None else previous.select(*ops.SNAPSHOT_COLUMNS).unionByName(lines)
     return ops.deduplicate_snapshot_rows(rows)
 
@@ -40,15 +45,13 @@ class SnapshotRefresher:
 
     def __init__(self, spark: SparkSession, state_dir: str,
                  rescore: Callable[[DataFrame], DataFrame] | None = None):
-        self.snapshots = VersionedTable(spark, f"{state_dir}/snapshot")
+        self.snapshots = BucketedTable(spark, f"{state_dir}/snapshot", ops.listing_key())
         self.deals = VersionedTable(spark, f"{state_dir}/deals")
         self.rescore = rescore
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.snapshots.latest_before(batch_id)
-        previous = None if base is None else self.snapshots.read(base)
-        snapshot = self.snapshots.write(merge_snapshot(previous, batch), batch_id)
-        if self.rescore is not None:
+        snapshot = self.snapshots.merge(accepted_lines(batch), batch_id, ops.deduplicate_snapshot_rows)
+        if self.rescore is not None and snapshot is not None:
             self.deals.write(self.rescore(snapshot), batch_id)
 
     def current_snapshot(self) -> DataFrame | None:

@@ -5,7 +5,11 @@ import math
 import random
 import statistics
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from tests.rows import T0, export_line, exports_frame
+from valuora.operators import comparables
 from valuora.operators.adu import affordability_trend
 from valuora.operators.comparables import comparable_sales
 from valuora.operators.history import deal_changes, listing_history
@@ -70,6 +74,26 @@ def test_comparable_sales_match_brute_force(spark):
     assert all(math.isclose(v[1], expected[k][i][1]) for k, x in found.items() for i, v in x.items())
 
 
+def test_dense_sales_are_not_all_compared(spark, monkeypatch):
+    pick = random.Random(6)
+    homes = [(f"s{k}", k, 1500.0 + k % 50, 3.0, pick.uniform(41.5, 41.54), pick.uniform(-113.9, -113.86), 1e5)
+             for k in range(2200)]
+    homes += [(f"t{k}", k, 1500.0, 3.0, 41.52, -113.88, 1e5) for k in range(800)]  # one tower of equal homes
+    schema = ("source_path string, line_no int, sqft double, beds double, latitude double, "
+              "longitude double, price double")
+    compared, exact = spark.sparkContext.accumulator(0), comparables.distance_km
+
+    @F.pandas_udf("double")
+    def counted(distance: pd.Series) -> pd.Series:
+        compared.add(len(distance))
+        return distance
+
+    monkeypatch.setattr(comparables, "distance_km", lambda *at: counted(exact(*at)))
+    found = comparable_sales(spark.createDataFrame(homes[:200], schema), spark.createDataFrame(homes[200:], schema))
+    assert found.count() == 200 * 5
+    assert compared.value < 200 * len(homes) / 5, compared.value
+
+
 def test_histograms(spark):
     values = spark.createDataFrame(
         [("m", "A", 0.0), ("m", "A", 5.0), ("m", None, 10.0), ("m", "B", None), ("e", "A", 3.0)],

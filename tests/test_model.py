@@ -183,6 +183,32 @@ def test_trees_grown_over_many_parts_are_the_same(spark, candidate):
         assert one[fit].predict(numbers, places) == pytest.approx(many[fit].predict(numbers, places), abs=1e-9)
 
 
+@pytest.mark.parametrize("settings", [SMALL.forest, SMALL.boosted])
+def test_trees_sum_smaller_siblings_and_ignore_the_order_of_rows(monkeypatch, settings):
+    draw = np.random.default_rng(3)
+    numbers, places = draw.normal(size=(3000, 5)), [draw.choice(["A", "B", "C"], 3000), draw.choice(["1", "2"], 3000)]
+    labels = numbers[:, 0] + numbers[:, 1] ** 2 + (places[0] == "B") + draw.normal(size=3000) / 9
+    weights, keys = draw.random(3000), np.arange(3000, dtype=np.uint64)
+    bins = trees.Bins([np.arange(-15, 16) / 8] * 5, [["A", "B", "C"], ["1", "2"]], np.zeros(5))
+    summed, sums = [], trees.Part.sums
+
+    def noted(part, tree, nodes, *more):
+        out = sums(part, tree, nodes, *more)
+        summed.append((len(tree.left), out[2][:, :trees.BINS].sum()))
+        return out
+
+    monkeypatch.setattr(trees.Part, "sums", noted)
+    grown = []
+    for order in (np.arange(3000), draw.permutation(3000)):
+        codes = bins.packed(numbers[order], [p[order].tolist() for p in places])
+        part = trees.Part(0, np.ascontiguousarray(codes.T), labels[order], weights[order], keys[order])
+        grown.append(trees.grow_trees(trees.Here([part]), {0: bins}, settings, range(settings.trees))[0])
+    for name in ("cut", "left", "value"):
+        assert np.array_equal(getattr(grown[0][1], name), getattr(grown[1][1], name))
+    whole = max(rows for _, rows in summed)
+    assert all(rows <= whole / 2 for nodes, rows in summed if nodes > 1)
+
+
 @pytest.mark.parametrize("candidate", ops.CANDIDATES)
 def test_shuffled_features_equal_scoring_everything_again(spark, candidate):
     data = ops.training_rows(training_rows(spark, 200))

@@ -246,3 +246,11 @@ def test_stages_follow_new_files(spark, tmp_path):
 def test_equal_predictions_have_no_trend(spark):
     from valuora.operators.diagnostics import residual_trend
     assert residual_trend(spark.createDataFrame([(5.0, 1.0)] * 40, "pred double, residual double")).count() == 0
+
+
+def test_each_model_grows_in_a_task_of_its_own(spark):
+    rows = spark.range(120).select((F.col("id") % 6).cast("int").alias("fit"))
+    placed = trees.own_tasks(rows, {fit: 20 + fit for fit in range(6)}, 3)
+    found = placed.select("fit", "share", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(found) == len({r.task for r in found}) == 18
+    assert {r.fit for r in found if r.task < 3} == {5}  # the largest first

@@ -69,6 +69,22 @@ def test_chunked_encoding_equals_the_tokenizer(name):
         assert encoder.encode([text])[0] == np.array(ids, "<u4").tobytes(), ascii(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_skip_normalizing_and_splitting(name, monkeypatch):
+    encoder, plain, seen = ChunkEncoder(tokenizer(name)), Tokenizer.from_file(tokenizer(name)), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **settings):
+            seen.extend(texts)
+            return plain.encode_batch_fast(texts, **settings)
+
+    monkeypatch.setattr(encoder, "_tokenizer", Watched())
+    text = "Über den Fluß, señor ÀÿÖ walks 12 don't e\u0301a \u00aa\u00b5."
+    ids = plain.encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert sorted(seen) == sorted([" 12", " don't", " e\u0301a", " \u00aa\u00b5"])
+
+
 def test_token_files_give_back_the_ids(spark, documents, texts, empty):
     path, folder = tokenizer("word_bpe_49k.json"), shared_folder(spark, "tokens")
     index = token_files.write_token_files(documents, path, folder, end_id=1)

@@ -6,6 +6,10 @@ nor a letter or digit and a full stop or comma after it. So a text's ids are
 those of its chunks between such places, and a bounded cache of chunk ids makes
 repeated words cheap. The ids equal those of
 ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+A new word of plain letters is always one piece, so it goes straight to the
+tokenizer's merges, past the normalizing and splitting that take most of the time
+of a short text.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ _UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n")
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Marks a chunk that stands for itself; other chunks follow a space or start with a line feed.
 _AS_IS = "\r"
+#: Letters that are normalized one by one, whatever stands next to them.
+_LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 CACHE_CHUNKS = 600_000
 CACHED_CHARS = 64
 
@@ -48,6 +55,15 @@ def chunk_text(chunk: str) -> str:
     return chunk if chunk[0] == "\n" else " " + chunk
 
 
+def letter_pieces(tokenizer) -> dict[int, str]:
+    """What ``tokenizer`` hands to its merges for each plain letter, and for a space before a word."""
+    def piece(text: str) -> str:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return "".join(p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return {ord(c): piece(c) for c in _LETTERS} | {ord(" "): piece(" a").removesuffix(piece("a"))}
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -58,6 +74,7 @@ class ChunkEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._merges, self._pieces = self._tokenizer.model, letter_pieces(self._tokenizer)
         self._limit = cache_chunks
         self._ids: dict[str, bytes] = {}
         self._ends = dict(zip(".,", self._encode_each([".", ","]), strict=True))
@@ -85,7 +102,11 @@ class ChunkEncoder:
         return fresh
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        merged, pieces = self._merges.tokenize, self._pieces
+        ids = [[t.id for t in merged(text.translate(pieces))] if _WORD.fullmatch(text) else None for text in texts]
+        others = iter(self._tokenizer.encode_batch_fast(
+            [text for text, i in zip(texts, ids, strict=True) if i is None], add_special_tokens=False))
+        ids = [next(others).ids if i is None else i for i in ids]
         flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         ends = [0, *(4 * np.cumsum([len(i) for i in ids])).tolist()]
         return [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]

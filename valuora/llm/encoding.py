@@ -83,13 +83,13 @@ class ChunkEncoder:
         if len(self._ids) > self._limit:  # those met first are the most common ones
             self._ids = dict(islice(self._ids.items(), self._limit // 2))
         pieces = [split_chunks(text or "") for text in texts]
-        found = [list(map(self._ids.get, chunks)) for chunks in pieces]
-        fresh = self._encode_new({c for chunks, ids in zip(pieces, found, strict=True)
-                                  for c, i in zip(chunks, ids, strict=True) if i is None})
-        for chunks, ids in zip(pieces, found, strict=True):
-            ids[:] = [fresh[c] if i is None else i for c, i in zip(chunks, ids, strict=True)]
-        self._ids.update((c, i) for c, i in fresh.items() if len(c) <= CACHED_CHARS)
-        return list(map(b"".join, found))
+        fresh = self._encode_new(set().union(*pieces).difference(self._ids))
+        self._ids.update(fresh)
+        out = [b"".join(map(self._ids.__getitem__, chunks)) for chunks in pieces]
+        for chunk in fresh:
+            if len(chunk) > CACHED_CHARS:
+                del self._ids[chunk]
+        return out
 
     def _encode_new(self, chunks: set[str]) -> dict[str, bytes]:
         """Ids of unseen chunks; those that end a clause take the ids of their word."""

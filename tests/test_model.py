@@ -209,6 +209,24 @@ def test_trees_sum_smaller_siblings_and_ignore_the_order_of_rows(monkeypatch, se
     assert all(rows <= whole / 2 for nodes, rows in summed if nodes > 1)
 
 
+@pytest.mark.parametrize("settings", [SMALL.forest, SMALL.boosted])
+def test_rows_lie_in_the_order_of_their_nodes(monkeypatch, settings):
+    draw = np.random.default_rng(5)
+    monkeypatch.setattr(trees, "ROWS_ALONE", 200)  # nodes summed alone and together
+    numbers, places = draw.normal(size=(2000, 3)), [draw.choice(["A", "B"], 2000), draw.choice(["1", "2"], 2000)]
+    bins = trees.Bins([np.arange(-15, 16) / 8] * 3, [["A", "B"], ["1", "2"]], np.zeros(3))
+    codes = np.ascontiguousarray(bins.packed(numbers, [p.tolist() for p in places]).T)
+    part = trees.Part(0, codes, numbers[:, 0] * numbers[:, 1] + (places[0] == "B"), np.ones(2000), np.arange(2000, dtype=np.uint64))
+    rows = trees.Here([part.started(0.0, (2.0 ** -30, 2.0 ** -30))])
+    tree = trees._grow(rows, {0: bins}, [0], settings)[0, 0]
+    seats = rows.parts[0].seated(tree, 0, bins, settings)
+    ends = trees.Ensemble.of([tree]).leaves(bins.of(numbers, [p.tolist() for p in places]), bins.numeric)
+    assert sum(stop - start for start, stop in seats.spans.values()) == len(seats.rows)
+    assert len(seats.spans) > 4
+    for node, (start, stop) in seats.spans.items():
+        assert set(ends[seats.rows[start:stop]]) <= {node}
+
+
 @pytest.mark.parametrize("candidate", ops.CANDIDATES)
 def test_shuffled_features_equal_scoring_everything_again(spark, candidate):
     data = ops.training_rows(training_rows(spark, 200))

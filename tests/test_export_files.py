@@ -37,6 +37,16 @@ def test_folder_with_both_layouts(spark, tmp_path):
     assert (dropped.city, dropped.sold, dropped.sale_type) == ("Cedar Hollow", "true", "PAST SALE")
 
 
+def test_texts_reach_python_a_few_at_a_time(spark):
+    # Made-up responses; a task has room for a hundred of them, however many it reads.
+    texts = spark.range(0, 450, 1, 1).select(F.format_string("p%s", "id").alias("source_path"), F.lit("Ashby").alias("city"),
+                                             F.lit(True).alias("sold"), F.lit(OLD_HEADER + "\nM1,100\n").alias("body"))
+    lines = search_response_lines(texts)
+    assert lines.count() == lines.select("source_path").distinct().count() == 450
+    plan = lines._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan
+
+
 def test_looking_for_a_usable_file_stops_at_the_first(spark, tmp_path):
     for k in range(70):  # made-up files, read by several tasks
         put(tmp_path, f"exports/ashby_{k}_sold.csv", OLD_HEADER + f"\nA{k}\n")

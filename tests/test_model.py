@@ -272,3 +272,19 @@ def test_each_model_grows_in_a_task_of_its_own(spark):
     found = placed.select("fit", "share", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(found) == len({r.task for r in found}) == 18
     assert {r.fit for r in found if r.task < 3} == {5}  # the largest first
+
+
+def test_features_of_a_place_are_summed_with_it():
+    draw = np.random.default_rng(7)
+    place = draw.integers(0, 40, 6000)
+    numbers = np.stack([draw.normal(size=6000), *(np.sin(place * k) for k in (1, 2, 3))], axis=1)
+    places = [[f"C{p // 2}" for p in place], [f"Z{p}" for p in place]]
+    bins = trees.Bins([np.linspace(-1, 1, 31)] * 4, [sorted(set(names)) for names in places], np.zeros(4))
+    part = trees.Part(0, np.ascontiguousarray(bins.packed(numbers, places).T), numbers[:, 0], np.ones(6000),
+                      np.arange(6000, dtype=np.uint64)).started(0.0, (2.0 ** -30, 2.0 ** -30))
+    assert len(part.combinations(bins).codes) == 2  # the free number, and all that the place decides
+    settings = ops.TreeSettings(trees=1, max_depth=1, learning_rate=0.1)
+    weight, target, rows = part.sums(trees.Tree(), np.zeros(1, np.int64), 0, bins, settings)
+    codes = bins.of(numbers, places)
+    assert np.array_equal(rows[0], np.bincount(codes.ravel(), minlength=bins.total))
+    assert target[0] == pytest.approx(np.bincount(codes.ravel(), np.repeat(numbers[:, 0], codes.shape[1]), bins.total), abs=1e-4)

@@ -288,3 +288,11 @@ def test_features_of_a_place_are_summed_with_it():
     codes = bins.of(numbers, places)
     assert np.array_equal(rows[0], np.bincount(codes.ravel(), minlength=bins.total))
     assert target[0] == pytest.approx(np.bincount(codes.ravel(), np.repeat(numbers[:, 0], codes.shape[1]), bins.total), abs=1e-4)
+
+
+def test_holdout_is_predicted_once(spark):
+    rows = ops.stratified_holdout(training_rows(spark, 200).withColumn("mode", F.lit("sold")))
+    cv = spark.createDataFrame([("ridge", 0.1)], "candidate string, rmse_mean double")
+    _, hold, calibration = ops.train_bundle(rows, cv, SMALL)
+    for table in (hold, calibration):
+        assert "ArrowEvalPython" not in table._jdf.queryExecution().optimizedPlan().toString()

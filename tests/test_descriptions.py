@@ -82,3 +82,19 @@ def test_cache_upsert_prefers_payload_and_is_idempotent(spark):
     texts = reduce_texts(payload_texts(pays).unionByName(page_texts(pages)))
     streamed = {r.url: r.description for r in cache_from_texts(cache, snap, texts).collect()}
     assert streamed == got
+
+
+def test_payload_texts_are_shuffled_once(spark):
+    listings = spark.createDataFrame([("https://a.example/x/home/7",), ("https://a.example/y/home/7",)], "url string")
+    payloads = spark.createDataFrame([(7, "Made-up text", dt.datetime(2024, 1, 1))],
+                                     "property_id long, remarks string, fetched_at timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = ops.payload_texts_by_path(listings, payloads)
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # paths and payloads, by property id
+        assert {r.url_path: r.text for r in texts.collect()} == {
+            "x/home/7": "Made-up text", "y/home/7": "Made-up text"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

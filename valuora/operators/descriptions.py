@@ -131,14 +131,17 @@ def listing_urls(snapshot: DataFrame) -> DataFrame:
 
 
 def payload_texts_by_path(snapshot: DataFrame, payload_rows: DataFrame) -> DataFrame:
-    """Payload remarks keyed by the URL paths of snapshot listings."""
+    """Payload remarks keyed by the URL paths of snapshot listings.
+
+    A path decides its property id, so one shuffle by that id serves every step.
+    """
     paths = (snapshot.select(url_path(F.col("url")).alias("url_path"))
              .withColumn("property_id", trailing_property_id(F.col("url_path")))
-             .filter(F.col("property_id").isNotNull()).distinct())
+             .filter(F.col("property_id").isNotNull()).repartition("property_id").distinct())
     joined = paths.join(payload_rows, "property_id")
     best = F.max(F.struct("fetched_at", F.length("remarks").alias("_len"),
                           F.col("remarks").alias("text")))
-    return joined.groupBy("url_path").agg(best.alias("_b")).select(
+    return joined.groupBy("property_id", "url_path").agg(best.alias("_b")).select(
         "url_path", F.col("_b.text").alias("text"), F.col("_b.fetched_at").alias("fetched_at"))
 
 

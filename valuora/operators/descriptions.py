@@ -183,8 +183,9 @@ def enrich_descriptions(snapshot: DataFrame, cache: DataFrame, payload_rows: Dat
     p = payload_rows.select("property_id", F.col("remarks").alias("_payload"))
     g = page_rows.select("url_path", F.col("description").alias("_page"))
     has_url = F.col("url").isNotNull()
-    joined = (rows.join(c, "url_path", "left").join(p, "property_id", "left")
-              .join(g, "url_path", "left"))
+    # Both joins by path come first: rows are shuffled once for them, with their texts.
+    joined = (rows.join(c, "url_path", "left").join(g, "url_path", "left")
+              .join(p, "property_id", "left"))
     cache_t = F.when(has_url, F.col("_cache"))
     pay_t = F.when(has_url, F.col("_payload"))
     page_t = F.when(has_url, F.col("_page"))
